@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigia.config import ClimateSettings, ForecastSettings
 from vigia.operators import aggregates as agg
-from vigia.operators import cleaning
+from vigia.operators import cleaning, covariates, evaluation, features, series
 from vigia.sources.notifications import RAW_COLUMNS
 from vigia.sources.tables import load_climate, load_fact, load_raw
 
@@ -111,3 +112,123 @@ def kpi_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.dashboard_kpis(agg.kpi_record(load_fact(spark, tables_dir)))
+
+
+# -- series and calendars ----------------------------------------------------------------
+
+def week_to_month_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.week_to_month_mapping(load_fact(spark, tables_dir))
+
+
+def monthly_series_national(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.monthly_series(load_fact(spark, tables_dir))
+
+
+def monthly_series_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.monthly_series(load_fact(spark, tables_dir), ("departamento",))
+
+
+def monthly_series_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.monthly_series(load_fact(spark, tables_dir), ("ubigeo",))
+
+
+def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.series_gap_report(series.monthly_series(load_fact(spark, tables_dir), ("departamento",)))
+
+
+def gap_filled_monthly_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.gap_filled_monthly_by_region(load_fact(spark, tables_dir))
+
+
+def gap_filled_weekly_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.gap_filled_weekly(load_fact(spark, tables_dir), "ubigeo")
+
+
+# -- climate -----------------------------------------------------------------------------
+
+def climate_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return covariates.climate_weights(load_fact(spark, tables_dir))
+
+
+def climate_weights_cutoff(spark: SparkSession, tables_dir: str, cutoff_year: int = 2023) -> DataFrame:
+    return covariates.climate_weights(load_fact(spark, tables_dir), ClimateSettings(cutoff_year=cutoff_year))
+
+
+def climate_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return covariates.climate_region_month(load_climate(spark, tables_dir))
+
+
+def weighted_national_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = load_fact(spark, tables_dir)
+    return covariates.weighted_national_climate(
+        covariates.climate_region_month(load_climate(spark, tables_dir)), covariates.climate_weights(fact)
+    )
+
+
+def national_monthly_climate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return covariates.national_monthly_climate_join(load_fact(spark, tables_dir), load_climate(spark, tables_dir))
+
+
+def regional_monthly_climate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return covariates.regional_monthly_climate_join(load_fact(spark, tables_dir), load_climate(spark, tables_dir))
+
+
+# -- feature tables, splits and naive baselines --------------------------------------------
+
+def monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.monthly_feature_table(national_monthly_climate_join(spark, tables_dir))
+
+
+def regional_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.regional_feature_table(regional_monthly_climate_join(spark, tables_dir))
+
+
+def weekly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.weekly_lag_features(weekly_series(spark, tables_dir))
+
+
+monthly_feature_table = monthly_features
+regional_feature_table = regional_features
+weekly_lag_features = weekly_features
+
+
+def time_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.time_split_counts(
+        weekly_features(spark, tables_dir), monthly_features(spark, tables_dir), ForecastSettings().test_year
+    )
+
+
+def walk_forward_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.walk_forward_folds(monthly_features(spark, tables_dir))
+
+
+def regional_model_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.regional_model_eligibility(regional_features(spark, tables_dir), climate_weights(spark, tables_dir))
+
+
+def persistence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.naive_forecast(
+        monthly_features(spark, tables_dir), "lag1", evaluation.PERSISTENCE, ForecastSettings().test_year
+    )
+
+
+def seasonal_naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.naive_forecast(
+        monthly_features(spark, tables_dir), "lag12", evaluation.SEASONAL_NAIVE, ForecastSettings().test_year
+    )
+
+
+def naive_baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecasts = evaluation.naive_forecasts(monthly_features(spark, tables_dir), ForecastSettings().test_year)
+    return evaluation.score(forecasts, ("modelo",))
+
+
+def weekly_persistence_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.weekly_persistence_baseline(weekly_features(spark, tables_dir), ForecastSettings().test_year)
+
+
+def regional_naive_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecasts = evaluation.naive_forecasts(
+        regional_features(spark, tables_dir), ForecastSettings().test_year, ("departamento",)
+    )
+    return evaluation.score(forecasts, ("departamento", "modelo"))

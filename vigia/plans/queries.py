@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.config import ClimateSettings, ForecastSettings
+from vigia.config import ChannelSettings, ClimateSettings, ForecastSettings, PrioritySettings
 from vigia.operators import aggregates as agg
-from vigia.operators import cleaning, covariates, evaluation, features, series
+from vigia.operators import channel, cleaning, covariates, evaluation, features, priority, series
 from vigia.sources.notifications import RAW_COLUMNS
 from vigia.sources.tables import load_climate, load_fact, load_raw
 
@@ -232,3 +232,44 @@ def regional_naive_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         regional_features(spark, tables_dir), ForecastSettings().test_year, ("departamento",)
     )
     return evaluation.score(forecasts, ("departamento", "modelo"))
+
+
+# -- decision layer ----------------------------------------------------------------------
+
+def endemic_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel.endemic_channel(load_fact(spark, tables_dir)).select("semana", "p25", "p50", "p75")
+
+
+def channel_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel.channel_zones(load_fact(spark, tables_dir))
+
+
+def epidemic_week_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel.epidemic_week_count(channel_zones(spark, tables_dir))
+
+
+def regional_endemic_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel.keyed_channel_zones(load_fact(spark, tables_dir), "departamento")
+
+
+def district_endemic_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel.keyed_channel_zones(load_fact(spark, tables_dir), "ubigeo")
+
+
+def region_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return priority.region_indicators(load_fact(spark, tables_dir))
+
+
+def region_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir)))
+    return scores.select("departamento", "puntaje_bruto", "puntaje_riesgo")
+
+
+def region_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
+
+
+def recommendation_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = load_fact(spark, tables_dir)
+    ranked = priority.prioritize(priority.risk_score(priority.region_indicators(fact)))
+    return priority.recommendation_facts(fact, ranked, channel.channel_zones(fact))

@@ -25,6 +25,7 @@ def spark() -> SparkSession:
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("vigia-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -69,6 +69,9 @@ class ForestSettings:
     seed: int = 42
     subset_strategy: str = "auto"
     max_bins: int = 32
+    # Memory for split statistics per fit; the series are short, so a small cap
+    # lets several fits share one driver without running out of heap.
+    max_memory_mb: int = 64
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,7 @@ class BoostingSettings:
     learning_rate: float = 0.05
     seed: int = 42
     max_bins: int = 128
+    max_memory_mb: int = 64
 
 
 @dataclass(frozen=True)

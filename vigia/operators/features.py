@@ -51,6 +51,12 @@ def monthly_feature_table(joined: DataFrame, settings: ForecastSettings = Foreca
     return complete_rows(df.select(*MONTHLY_FEATURE_COLUMNS))
 
 
+def monthly_base_features(monthly: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """National monthly features without climate: seasonality and row lags of cases only."""
+    df = add_lags(_seasonal_month(monthly.select("aniomes", "casos")), "casos", settings.monthly_lags)
+    return complete_rows(df, [f"lag{k}" for k in settings.monthly_lags])
+
+
 def regional_feature_table(joined: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Per-region monthly features; every window is partitioned by region."""
     df = _seasonal_month(joined)

@@ -10,12 +10,17 @@ shared folder (``spark.checkpoint.dir``) and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigia.config import ChannelSettings, ClimateSettings, ForecastSettings, PrioritySettings
 from vigia.operators import aggregates as agg
-from vigia.operators import channel, cleaning, covariates, evaluation, features, priority, series
+from vigia.operators import arima, channel, cleaning, covariates, evaluation, features, models, priority, projection, series
+from vigia.plans import decision, etl, forecasting, refresh
+from vigia.session import run_dir
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.sources.tables import load_climate, load_fact, load_raw
+from vigia.sources.sinks import FactStore, read_fact, write_fact
+from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
+from vigia.streaming import channel_alerts, delivery, weekly_counts
 
 
 # -- loading and cleaning ----------------------------------------------------------------
@@ -37,7 +42,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_period_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quarantine(load_raw(spark, tables_dir, columns=RAW_COLUMNS))
+    return cleaning.quarantine(load_raw(spark, tables_dir, optional=RAW_COLUMNS))
 
 
 # -- aggregates and dimensions -----------------------------------------------------------
@@ -273,3 +278,236 @@ def recommendation_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = load_fact(spark, tables_dir)
     ranked = priority.prioritize(priority.risk_score(priority.region_indicators(fact)))
     return priority.recommendation_facts(fact, ranked, channel.channel_zones(fact))
+
+
+# -- fitted forecasts ----------------------------------------------------------------------
+
+SETTINGS = ForecastSettings()
+
+
+def _weekly_fit(spark: SparkSession, tables_dir: str):
+    feats = weekly_features(spark, tables_dir).persist()
+    spec = models.weekly_forest(SETTINGS)
+    train, test = features.time_split(feats, SETTINGS.test_year)
+    model = spec.fit(train)
+    return feats, model, model.predict(test, spec.name, period="t")
+
+
+def weekly_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, forecasts = _weekly_fit(spark, tables_dir)
+    return evaluation.score(forecasts)
+
+
+def weekly_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, model, _ = _weekly_fit(spark, tables_dir)
+    return model.importances(spark, 4)
+
+
+def weekly_random_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = weekly_features(spark, tables_dir)
+    train, test, forecasts = models.random_holdout(
+        feats, models.weekly_forest(SETTINGS), ("ano", "semana"), SETTINGS.holdout_fraction, SETTINGS.holdout_seed, "t"
+    )
+    sizes = train.agg(F.count(F.lit(1)).alias("n_train")).select("n_train").scalar()
+    return evaluation.score(forecasts).select(sizes.alias("n_train"), F.col("n").alias("n_test"), "r2", "rmse", "mae")
+
+
+def _monthly_fit(spark: SparkSession, tables_dir: str, names: tuple[str, ...]):
+    specs = models.monthly_model_specs(SETTINGS)
+    return models.fit_and_forecast(
+        monthly_features(spark, tables_dir), [specs[n] for n in names], SETTINGS.test_year, SETTINGS.parallel_fits
+    )
+
+
+def monthly_forest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecasts, _ = _monthly_fit(spark, tables_dir, ("rf_base", "rf_clima"))
+    return forecasts
+
+
+def monthly_boosting_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecasts, _ = _monthly_fit(spark, tables_dir, ("gbt_base", "gbt_clima"))
+    return forecasts
+
+
+def climate_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, fitted = _monthly_fit(spark, tables_dir, ("rf_clima",))
+    return fitted["rf_clima"].importances(spark, 3)
+
+
+def national_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = monthly_features(spark, tables_dir)
+    fitted, _ = _monthly_fit(spark, tables_dir, ("rf_base", "gbt_clima"))
+    naive = evaluation.naive_forecast(feats, "lag1", evaluation.PERSISTENCE, SETTINGS.test_year)
+    table = evaluation.prediction_table(
+        fitted.unionByName(naive),
+        {"rf_base": "rf_sin_clima", "gbt_clima": "gbt_con_clima", evaluation.PERSISTENCE: "persistencia"},
+    )
+    return table.select(
+        (F.col("aniomes") % 100).cast("int").alias("mes"), "casos_real", "rf_sin_clima", "gbt_con_clima", "persistencia"
+    )
+
+
+def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arima.national_arima(monthly_features(spark, tables_dir), SETTINGS.test_year, "sarima")
+
+
+def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arima.national_arima(
+        monthly_features(spark, tables_dir), SETTINGS.test_year, "sarimax", SETTINGS.exogenous_features
+    )
+
+
+def per_region_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    filled = series.gap_filled_monthly_by_region(load_fact(spark, tables_dir))
+    keyed = filled.withColumn("ano", (F.col("aniomes") / 100).cast("int"))
+    out = arima.seasonal_arima(keyed, "departamento", SETTINGS.test_year, "sarima")
+    return out.select("departamento", "aniomes", "casos_real", "casos_predicho", "error")
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    specs = models.monthly_model_specs(SETTINGS)
+    wf = SETTINGS.walk_forward_forest
+    chosen = [
+        models.ModelSpec(n, "forest", specs[n].feature_cols, forest=wf) for n in ("rf_base", "rf_clima")
+    ]
+    forecasts = models.walk_forward(monthly_features(spark, tables_dir), chosen, SETTINGS)
+    return evaluation.score(forecasts, ("modelo",))
+
+
+def regional_forests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = regional_features(spark, tables_dir)
+    eligible = features.regional_model_eligibility(feats, climate_weights(spark, tables_dir))
+    keys = [r["departamento"] for r in eligible.where("elegible").select("departamento").collect()]
+    spec = models.ModelSpec("rf_regional", "forest", SETTINGS.regional_features, forest=SETTINGS.regional_forest)
+    forecasts = models.forecast_by_key(feats, "departamento", keys, spec, SETTINGS.test_year, SETTINGS.parallel_fits)
+    return evaluation.score(forecasts, ("departamento",))
+
+
+def monthly_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decision.monthly_projection(load_fact(spark, tables_dir), load_climate(spark, tables_dir), SETTINGS)
+
+
+def projection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return projection.projection_summary(monthly_projection(spark, tables_dir))
+
+
+# -- stored tables, deliveries and streams ---------------------------------------------------
+# These queries keep state (tables, checkpoints); each run works in a fresh
+# folder below the session's shared folder and returns what it stored.
+
+def _stream_source(tables_dir: str, name: str) -> tuple[str, str]:
+    return tables_dir.rstrip("/"), f"{name}.parquet"
+
+
+def fact_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'fact_store_roundtrip')}/fact"
+    fact = load_fact(spark, tables_dir)
+    write_fact(fact, path)
+    write_fact(fact, path)  # a second run overwrites the first copy
+    return read_fact(spark, path)
+
+
+def weekly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_dir(spark, "weekly_counts_stream")
+    source = [_stream_source(tables_dir, NOTIFICATIONS)]
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        weekly_counts.run_weekly_counts(spark, source, f"{run}/conteos", f"{run}/checkpoint", max_files_per_trigger=1)
+    return spark.read.parquet(f"{run}/conteos").select(
+        "departamento", F.col("ano").cast("int").alias("ano"), F.col("semana").cast("int").alias("semana"),
+        "casos", "casos_graves",
+    )
+
+
+def channel_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_dir(spark, "channel_alert_stream")
+    sources = [_stream_source(tables_dir, NOTIFICATIONS), _stream_source(tables_dir, LATE_DELIVERY)]
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        channel_alerts.run_channel_alerts(
+            spark, sources, f"{run}/semanal", f"{run}/zonas", f"{run}/alertas", f"{run}/checkpoint",
+            max_files_per_trigger=1,
+        )
+    return spark.read.parquet(f"{run}/zonas")
+
+
+def _store_with_delivery(spark: SparkSession, tables_dir: str, job: str):
+    run = run_dir(spark, job)
+    store = FactStore(spark, f"{run}/fact")
+    store.create(load_fact(spark, tables_dir))
+    delivery_raw = load_raw(spark, tables_dir, LATE_DELIVERY, optional=RAW_COLUMNS)
+    return run, store, delivery_raw
+
+
+def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "fact_incremental_append")
+    for _ in range(2):  # a restart re-applies the same delivery; its batch is replaced, not doubled
+        delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
+    return store.read()
+
+
+def late_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "late_delivery_upsert")
+    counts = f"{run}/conteos"
+    base_counts = weekly_counts.weekly_counts(store.read())
+    base_counts.write.mode("overwrite").partitionBy("ano").parquet(counts)
+    for _ in range(2):  # applying the same delivery twice gives the same table
+        valid = delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
+        delivery.merge_delivery_counts(spark, store, valid, counts)
+    return spark.read.parquet(counts).select(
+        "departamento", F.col("ano").cast("int").alias("ano"), "semana", "casos", "casos_graves"
+    )
+
+
+def kpi_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    both = load_fact(spark, tables_dir).unionByName(load_fact(spark, tables_dir, LATE_DELIVERY))
+    return agg.kpi_record(both)
+
+
+# -- jobs ------------------------------------------------------------------------------------
+
+def surveillance_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.surveillance_etl(spark, table_path(tables_dir, NOTIFICATIONS), run_dir(spark, "surveillance_etl"))
+
+
+def weekly_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.weekly_forecast_job(spark, load_fact(spark, tables_dir), run_dir(spark, "weekly_forecast_job"))
+
+
+def monthly_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.monthly_comparison_job(
+        spark, load_fact(spark, tables_dir), load_climate(spark, tables_dir), run_dir(spark, "monthly_comparison_job")
+    )
+
+
+def decision_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decision.decision_layer_job(spark, load_fact(spark, tables_dir), run_dir(spark, "decision_layer_job"))
+
+
+def decision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = load_fact(spark, tables_dir)
+    zones = channel.channel_zones(fact)
+    ranked = priority.prioritize(priority.risk_score(priority.region_indicators(fact)))
+    projected = decision.monthly_projection(fact, load_climate(spark, tables_dir), SETTINGS)
+    return decision.decision_report(zones, ranked, projected, priority.recommendation_facts(fact, ranked, zones))
+
+
+def metrics_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_dir(spark, "metrics_report_export")
+    fact = load_fact(spark, tables_dir)
+    forecasting.weekly_forecast_job(spark, fact, f"{run}/semanal")
+    forecasting.monthly_comparison_job(spark, fact, load_climate(spark, tables_dir), f"{run}/mensual")
+    reports = [("semanal", f"{run}/semanal/ml_metricas"), ("mensual", f"{run}/mensual/ml2_metricas")]
+    out = None
+    for name, path in reports:
+        text = spark.read.text(path, wholetext=True).select(
+            F.lit(name).alias("informe"), F.lit(path).alias("ruta"), F.col("value").alias("json")
+        )
+        out = text if out is None else out.unionByName(text)
+    return out
+
+
+def surveillance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "surveillance_refresh")
+    args = (spark, table_path(tables_dir, NOTIFICATIONS), table_path(tables_dir, CLIMATE), out)
+    first = refresh.surveillance_refresh(*args).withColumn("ejecucion", F.lit(1))
+    again = refresh.surveillance_refresh(*args).withColumn("ejecucion", F.lit(2))  # resumes: nothing left to do
+    return first.unionByName(again)

@@ -67,14 +67,19 @@ def read_cases(
     sep: str = ";",
     encoding: str = "UTF-8",
     columns: Sequence[str] = REQUIRED_COLUMNS,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Raw notifications as text, one row per input row, values untouched.
 
-    Only the named columns are kept; others (locality text and code) are
-    dropped so that they are never read from a columnar file.
+    ``columns`` must all be present; ``optional`` ones are kept when the
+    export has them. With optional columns the export's column order is
+    kept. Columns not asked for are never read from a columnar file.
     """
     raw = _open(spark, path, fmt, sep, encoding)
     require_columns(raw, columns, path)
+    if optional:
+        wanted = set(columns) | {c for c in optional if c in set(raw.columns)}
+        columns = [c for c in RAW_COLUMNS if c in wanted] + [c for c in columns if c not in RAW_COLUMNS]
     return raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 

@@ -17,8 +17,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_raw(spark: SparkSession, tables_dir: str, name: str = NOTIFICATIONS, columns=REQUIRED_COLUMNS) -> DataFrame:
-    return read_cases(spark, table_path(tables_dir, name), columns=columns)
+def load_raw(spark: SparkSession, tables_dir: str, name: str = NOTIFICATIONS, columns=REQUIRED_COLUMNS,
+             optional=()) -> DataFrame:
+    return read_cases(spark, table_path(tables_dir, name), columns=columns, optional=optional)
 
 
 def load_fact(spark: SparkSession, tables_dir: str, name: str = NOTIFICATIONS,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigia.config import KpiSettings
 from vigia.functions.numeric import ratio, report_round
 from vigia.functions.text import AGE_LABELS, contains_replacement_char
-from vigia.operators.cleaning import FACT_CTE
+from vigia.operators.cleaning import ALL_DELIVERIES, FACT_CTE, fact_cte
 
 
 def _cases(*keys: str, severe: bool = False):
@@ -278,6 +278,8 @@ KPI_CTE = f"{FACT_CTE}, {_KPI_BODY}"
 
 KPI_RECORD_SQL = f"WITH {KPI_CTE} SELECT * FROM kpi"
 
+KPI_AFTER_DELIVERY_SQL = f"WITH {fact_cte(ALL_DELIVERIES)}, {_KPI_BODY} SELECT * FROM kpi"
+
 DASHBOARD_KPIS_SQL = f"""WITH {KPI_CTE}
 SELECT total_casos, casos_2023_2024, pct_2023_2024 AS pct_epidemia, casos_anio_pico AS casos_pico_2024,
        departamento_top, casos_departamento_top, total_graves, pct_graves, n_departamentos

@@ -115,7 +115,13 @@ def cleaning_audit(raw: DataFrame, rules: PeriodRules = PeriodRules()) -> DataFr
 # written independently as a CTE that other queries build on.
 _INT = "TRY_CAST(NULLIF(regexp_extract(trim({c}, ' '), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
 
-FACT_CTE = f"""
+# Both deliveries of notifications as one source.
+ALL_DELIVERIES = "(SELECT * FROM notificaciones UNION ALL BY NAME SELECT * FROM notificaciones_tardias)"
+
+
+def fact_cte(source: str = "notificaciones") -> str:
+    """CTEs ``parsed``, ``staged`` and ``fact`` over raw rows of ``source``."""
+    return f"""
 parsed AS (
   SELECT *,
     {_INT.format(c='ano')} AS ano_i,
@@ -123,7 +129,7 @@ parsed AS (
     {_INT.format(c='edad')} AS edad_i,
     upper(trim(tipo_edad, ' ')) AS unidad,
     upper(trim(enfermedad, ' ')) AS enf
-  FROM notificaciones
+  FROM {source}
 ),
 staged AS (
   SELECT
@@ -158,8 +164,16 @@ fact AS (
   FROM staged
 )"""
 
+
+FACT_CTE = fact_cte()
+
 CASE_FACT_SQL = f"WITH {FACT_CTE} SELECT * FROM fact"
 
+FACT_AFTER_DELIVERY_SQL = f"WITH {fact_cte(ALL_DELIVERIES)} SELECT * FROM fact"
+
+RAW_NOTIFICATION_SQL = """SELECT departamento, provincia, distrito, ubigeo, diresa, ano, semana, enfermedad, diagnostic,
+       edad, tipo_edad, sexo FROM notificaciones"""
+
 CLEANING_AUDIT_SQL = f"""
 WITH {FACT_CTE}
 SELECT CAST((SELECT count(*) FROM notificaciones) AS BIGINT) AS filas_crudas,

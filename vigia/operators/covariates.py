@@ -100,6 +100,9 @@ CLIMATE_WEIGHTS_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM weights"
 
 CLIMATE_WEIGHTS_CUTOFF_SQL = f"WITH {MONTH_CTE}, {_weights_cte(2023)} SELECT * FROM weights"
 
+CLIMATE_PANEL_SQL = """SELECT departamento, aniomes, aniomes // 100 AS ano, aniomes % 100 AS mes, t2m, rh2m, prec
+FROM clima_mensual"""
+
 CLIMATE_REGION_MONTH_SQL = """SELECT departamento, aniomes, avg(t2m) AS t2m, avg(rh2m) AS rh2m, avg(prec) AS prec
 FROM clima_mensual GROUP BY departamento, aniomes"""
 

@@ -32,10 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
     below it, so they survive the loss of any executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(base)
+    else:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

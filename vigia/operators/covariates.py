@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings
-from vigia.operators.series import MONTH_CTE, monthly_series
+from vigia.operators.series import MONTH_CTE, region_month_cells
 
 MEASURES = ("t2m", "rh2m", "prec")
 
@@ -30,8 +30,18 @@ def climate_weights(fact: DataFrame, settings: ClimateSettings = ClimateSettings
     rows = fact.where(F.col("departamento").isNotNull())
     if settings.cutoff_year is not None:
         rows = rows.where(F.col("ano") <= settings.cutoff_year)
-    by_region = rows.groupBy("departamento").agg(F.count(F.lit(1)).alias("casos"))
-    top = by_region.orderBy(F.desc("casos"), F.asc("departamento")).limit(settings.n_regions)
+    return top_region_weights(rows.groupBy("departamento").agg(F.count(F.lit(1)).alias("casos")), settings)
+
+
+def top_region_weights(by_region: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:
+    """Weights of the regions with most cases from a (departamento, casos) table.
+
+    A NULL region sorts last and is dropped after the limit, so the choice is
+    among named regions; filtering after the limit keeps this table's plan
+    identical to other uses of the same aggregate, letting Spark reuse it.
+    """
+    ranked = by_region.orderBy(F.col("departamento").isNull(), F.desc("casos"), F.asc("departamento"))
+    top = ranked.limit(settings.n_regions).where(F.col("departamento").isNotNull())
     everything = Window.partitionBy()
     return top.select(
         "departamento", "casos", (F.col("casos") / F.sum("casos").over(everything)).alias("peso")
@@ -56,17 +66,30 @@ def selected_regions(weights: DataFrame) -> DataFrame:
     return weights.select("departamento")
 
 
+def _weights_from_cells(fact: DataFrame, cells: DataFrame, settings: ClimateSettings) -> DataFrame:
+    if settings.cutoff_year is not None:
+        return climate_weights(fact, settings)
+    return top_region_weights(cells.groupBy("departamento").agg(F.sum("casos").alias("casos")), settings)
+
+
 def national_monthly_climate_join(fact: DataFrame, panel: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:
-    """National monthly cases beside the weighted climate; months missing on either side drop."""
-    weights = climate_weights(fact, settings)
+    """National monthly cases beside the weighted climate; months missing on either side drop.
+
+    The national series and the weights both come from one region x month
+    aggregate of the fact.
+    """
+    cells = region_month_cells(fact)
+    weights = _weights_from_cells(fact, cells, settings)
     climate = weighted_national_climate(climate_region_month(panel), weights)
-    return monthly_series(fact).join(climate, "aniomes", "inner").select("aniomes", "casos", *MEASURES)
+    national = cells.groupBy("aniomes").agg(F.sum("casos").alias("casos"))
+    return national.join(climate, "aniomes", "inner").select("aniomes", "casos", *MEASURES)
 
 
 def regional_monthly_climate_join(fact: DataFrame, panel: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:
     """Each selected region's monthly cases beside its own climate."""
-    regions = F.broadcast(selected_regions(climate_weights(fact, settings)))
-    by_region = monthly_series(fact, ("departamento",)).join(regions, "departamento", "left_semi")
+    cells = region_month_cells(fact)
+    regions = F.broadcast(selected_regions(_weights_from_cells(fact, cells, settings)))
+    by_region = cells.join(regions, "departamento", "left_semi")
     return by_region.join(climate_region_month(panel), ["departamento", "aniomes"], "inner").select(
         "departamento", "aniomes", "casos", *MEASURES
     )

@@ -94,33 +94,64 @@ def fill_months(
     return grid.unionByName(observed).groupBy(*keys, "aniomes").agg(F.sum(value).alias(value))
 
 
+def region_month_cells(fact: DataFrame) -> DataFrame:
+    """Cases per (departamento, aniomes), NULL region included: the shared base of monthly work.
+
+    It is tiny (regions x months) whatever the number of cases, so national
+    series, regional series, calendars and climate weights all derive from
+    it after a single aggregation of the fact.
+    """
+    return monthly_series(fact, ("departamento",), drop_null_keys=False)
+
+
 def gap_filled_monthly_by_region(fact: DataFrame) -> DataFrame:
-    """Monthly cases per region on the national calendar span, zero-filled."""
-    national = monthly_series(fact)
-    span = national.agg(F.min("aniomes").alias("lo"), F.max("aniomes").alias("hi"))
-    keys_df = fact.where(F.col("departamento").isNotNull()).select("departamento").distinct()
-    by_region = monthly_series(fact, ("departamento",))
-    return fill_months(
-        by_region, keys_df, span.select("lo").scalar(), span.select("hi").scalar(), ("departamento",)
+    """Monthly cases per region on the national calendar span, zero-filled.
+
+    Each region's months are gathered into one map (bounded by the calendar)
+    and read back over the full span, so the fact is aggregated once and no
+    keys-by-periods join is needed.
+    """
+    cells = region_month_cells(fact)
+    by_key = cells.groupBy("departamento").agg(
+        F.map_from_entries(F.collect_list(F.struct("aniomes", "casos"))).alias("_months")
+    )
+    span = cells.agg(month_index(F.min("aniomes")).alias("lo"), month_index(F.max("aniomes")).alias("hi"))
+    months = F.sequence(span.select("lo").scalar(), span.select("hi").scalar())
+    grid = by_key.where(F.col("departamento").isNotNull()).select(
+        "departamento", "_months", F.explode(months).alias("_m")
+    ).withColumn("aniomes", month_from_index("_m"))
+    return grid.select(
+        "departamento", "aniomes",
+        F.coalesce(F.element_at("_months", F.col("aniomes")), F.lit(0)).cast("bigint").alias("casos"),
     )
 
 
 def gap_filled_weekly(fact: DataFrame, key: str = "ubigeo") -> DataFrame:
     """Weekly cases per key on every observed week of the fact, zero-filled.
 
-    The observed weeks (at most 53 per year) travel to the executors as one
-    scalar array; each key expands it locally.
+    One aggregation gives each key's observed weeks as a map (bounded by the
+    calendar: at most 53 weeks a year). The calendar of observed weeks is
+    read from those same maps, so the fact is scanned once, and it reaches
+    the executors as one scalar array that each key expands locally.
     """
-    weeks = fact.select("ano", "semana").distinct()
-    calendar = weeks.agg(F.collect_list(F.struct("ano", "semana")).alias("w")).select("w").scalar()
-    keys_df = fact.where(F.col(key).isNotNull()).select(key).distinct()
-    grid = keys_df.select(key, F.explode(calendar).alias("_w")).select(
-        key, F.col("_w.ano").alias("ano"), F.col("_w.semana").alias("semana"), F.lit(0).cast("bigint").alias("casos")
+    observed = fact.groupBy(key, "ano", "semana").agg(F.count(F.lit(1)).alias("casos"))
+    week_id = F.col("ano") * 100 + F.col("semana")
+    by_key = observed.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct(week_id, F.col("casos")))).alias("_weeks")
+    )
+    calendar = (
+        by_key.select(F.explode(F.map_keys("_weeks")).alias("w"))
+        .agg(F.array_sort(F.collect_set("w")).alias("ws"))
+        .select("ws")
+        .scalar()
     )
-    observed = (
-        fact.where(F.col(key).isNotNull()).groupBy(key, "ano", "semana").agg(F.count(F.lit(1)).alias("casos"))
+    grid = by_key.where(F.col(key).isNotNull()).select(key, "_weeks", F.explode(calendar).alias("_w"))
+    return grid.select(
+        key,
+        (F.col("_w") / 100).cast("int").alias("ano"),
+        (F.col("_w") % 100).cast("int").alias("semana"),
+        F.coalesce(F.element_at("_weeks", F.col("_w")), F.lit(0)).cast("bigint").alias("casos"),
     )
-    return grid.unionByName(observed).groupBy(key, "ano", "semana").agg(F.sum("casos").alias("casos"))
 
 
 # Reference SQL (DuckDB).

@@ -22,22 +22,30 @@ def test_no_python_udf_in_plan(spark, tables, name):
         assert marker not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, tables):
-    plan = _plan(q.cases_by_year(spark, tables))
-    assert "ReadSchema: struct<ano:string,semana:string,enfermedad:string>" in plan or (
-        "localidad" not in plan and "edad" not in plan.replace("enfermedad", "")
+def _formatted(df) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
 
 
+def test_scan_reads_only_needed_columns(spark, tables):
+    plan = _formatted(q.cases_by_year(spark, tables))
+    assert "ReadSchema: struct<enfermedad:string,ano:string,semana:string>" in plan
+
+
 def test_aggregates_combine_map_side(spark, tables):
     plan = _plan(q.cases_by_region(spark, tables))
-    assert plan.count("HashAggregate") >= 2 or "partial_count" in plan
+    assert "partial_count" in plan and "partial_sum" in plan
 
 
-def test_channel_uses_one_aggregation_of_the_fact(spark, tables):
-    df = q.district_endemic_channels(spark, tables)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation") <= 1 or plan.count("parquet") <= 2
+@pytest.mark.parametrize(
+    "name", ["district_endemic_channels", "regional_endemic_channels", "channel_zones", "kpi_record"]
+)
+def test_one_scan_of_the_cases(spark, tables, name):
+    plan = _formatted(getattr(q, name)(spark, tables))
+    physical = plan.split("== Physical Plan ==")[1].split("\n\n")[0]
+    assert physical.count("Scan parquet") == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_arima_runs_as_grouped_pandas(spark, tables):

@@ -7,6 +7,7 @@ same kinds of dirt real exports carry (padding, case, malformed numbers, NULLs).
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -90,3 +91,17 @@ def test_approximate_district_count_is_close(spark, data_root):
         want = exact[r["departamento"]]
         got = r["n_ubigeo_aprox"]
         assert abs(got - want) <= (1 if want < 20 else 0.05 * want)
+
+
+def test_operators_accept_the_weekly_cube(spark, data_root):
+    from vigia.operators.channel import channel_zones
+    from vigia.operators.priority import peak_season, region_indicators
+    from vigia.operators.series import monthly_series
+
+    fact = load_fact(spark, os.path.join(data_root, "odd"))
+    cube = agg.weekly_cube(fact)
+    builds = [agg.cases_by_year, agg.cases_by_region, agg.weekly_series, agg.kpi_record, agg.cases_by_age_band,
+              region_indicators, channel_zones, peak_season, monthly_series,
+              lambda f: monthly_series(f, ("departamento",)), climate_weights]
+    for build in builds:
+        assert Counter(map(tuple, build(fact).collect())) == Counter(map(tuple, build(cube).collect()))

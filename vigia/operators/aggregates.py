@@ -17,13 +17,41 @@ from vigia.functions.text import AGE_LABELS, contains_replacement_char
 from vigia.operators.cleaning import ALL_DELIVERIES, FACT_CTE, fact_cte
 
 
+def case_count(condition=None):
+    """Cases in a group: the sum of ``casos``, 0 when none.
+
+    Summing ``casos`` instead of counting rows lets every aggregate run on
+    the case fact (one row per case, ``casos`` = 1) or on any pre-aggregated
+    cube of it, such as :func:`weekly_cube`, with the same result.
+    """
+    value = F.col("casos") if condition is None else F.when(condition, F.col("casos"))
+    return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+
+def severe_count():
+    return F.coalesce(F.sum("es_grave"), F.lit(0)).cast("bigint")
+
+
 def _cases(*keys: str, severe: bool = False):
-    aggs = [F.count(F.lit(1)).alias("casos")]
+    aggs = [case_count().alias("casos")]
     if severe:
-        aggs.append(F.sum("es_grave").cast("bigint").alias("casos_graves"))
+        aggs.append(severe_count().alias("casos_graves"))
     return aggs
 
 
+def weekly_cube(fact: DataFrame) -> DataFrame:
+    """Cases and severe cases per (region, year, week, age band): the fact reduced once.
+
+    Its size is bounded by regions x calendar x bands, whatever the number of
+    cases, and it carries ``casos`` and ``es_grave`` as sums, so the
+    aggregates, series, channel and priority operators accept it in place of
+    the fact. Jobs compute it once and feed every later step from it.
+    """
+    return fact.groupBy("departamento", "ano", "semana", "grupo_edad").agg(
+        case_count().alias("casos"), severe_count().alias("es_grave")
+    )
+
+
 def cases_by_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy("ano").agg(*_cases(severe=True))
 
@@ -84,7 +112,7 @@ AGE_BAND_ORDER = {label: i for i, label in enumerate(AGE_LABELS)}
 
 
 def national_totals(fact: DataFrame) -> DataFrame:
-    agg = fact.agg(F.count(F.lit(1)).alias("total_casos"), F.sum("es_grave").cast("bigint").alias("total_graves"))
+    agg = fact.agg(case_count().alias("total_casos"), severe_count().alias("total_graves"))
     return agg.select(
         "total_casos",
         F.coalesce("total_graves", F.lit(0).cast("bigint")).alias("total_graves"),
@@ -99,7 +127,7 @@ def region_count(fact: DataFrame) -> DataFrame:
 
 def recent_period_share(fact: DataFrame, settings: KpiSettings = KpiSettings()) -> DataFrame:
     recent = F.col("ano").isin(list(settings.recent_years))
-    agg = fact.agg(F.count_if(recent).alias("casos_recientes"), F.count(F.lit(1)).alias("total"))
+    agg = fact.agg(case_count(recent).alias("casos_recientes"), case_count().alias("total"))
     return agg.select(
         F.col("casos_recientes").alias("casos_2023_2024"),
         report_round(ratio("casos_recientes", "total", 100.0), 2, "half_up").alias("pct_2023_2024"),
@@ -136,9 +164,7 @@ def kpi_record(fact: DataFrame, settings: KpiSettings = KpiSettings()) -> DataFr
     global aggregate picks the peak year, the top region and the totals.
     The fact is scanned once and nothing is cross-joined.
     """
-    cells = fact.groupBy("ano", "departamento").agg(
-        F.count(F.lit(1)).alias("casos"), F.sum("es_grave").cast("bigint").alias("graves")
-    )
+    cells = fact.groupBy("ano", "departamento").agg(case_count().alias("casos"), severe_count().alias("graves"))
     sets = cells.groupingSets([["ano"], ["departamento"], []], "ano", "departamento").agg(
         F.sum("casos").alias("casos"), F.sum("graves").alias("graves"), F.grouping_id().alias("gid")
     )

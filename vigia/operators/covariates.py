@@ -30,7 +30,7 @@ def climate_weights(fact: DataFrame, settings: ClimateSettings = ClimateSettings
     rows = fact.where(F.col("departamento").isNotNull())
     if settings.cutoff_year is not None:
         rows = rows.where(F.col("ano") <= settings.cutoff_year)
-    return top_region_weights(rows.groupBy("departamento").agg(F.count(F.lit(1)).alias("casos")), settings)
+    return top_region_weights(rows.groupBy("departamento").agg(F.sum("casos").cast("bigint").alias("casos")), settings)
 
 
 def top_region_weights(by_region: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:

@@ -37,7 +37,7 @@ def monthly_series(fact: DataFrame, keys: Sequence[str] = (), drop_null_keys: bo
     if drop_null_keys:
         for k in keys:
             rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys, "aniomes").agg(F.count(F.lit(1)).alias("casos"))
+    return rows.groupBy(*keys, "aniomes").agg(F.sum("casos").cast("bigint").alias("casos"))
 
 
 def add_lags(
@@ -134,7 +134,7 @@ def gap_filled_weekly(fact: DataFrame, key: str = "ubigeo") -> DataFrame:
     read from those same maps, so the fact is scanned once, and it reaches
     the executors as one scalar array that each key expands locally.
     """
-    observed = fact.groupBy(key, "ano", "semana").agg(F.count(F.lit(1)).alias("casos"))
+    observed = fact.groupBy(key, "ano", "semana").agg(F.sum("casos").cast("bigint").alias("casos"))
     week_id = F.col("ano") * 100 + F.col("semana")
     by_key = observed.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct(week_id, F.col("casos")))).alias("_weeks")

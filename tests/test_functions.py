@@ -52,7 +52,7 @@ def test_sex_labels(spark):
 
 def test_severity_first_match_wins(spark):
     expr = classify(normalize_text("x"), SEVERITY_RULES, SEVERITY_DEFAULT)
-    got = _one(spark, expr, [("DENGUE GRAVE",), ("GRAVE CON SIGNOS",), (None,), ("arbovirosis sin signos de alarma",),
+    got = _one(spark, expr, [("FIEBRE GRAVE",), ("GRAVE CON SIGNOS",), (None,), ("arbovirosis sin signos de alarma",),
                              ("ARBOVIROSIS",)])
     assert got == ["Grave", "Con signos de alarma", "Otro", "Sin signos de alarma", "Otro"]
 

@@ -1,7 +1,7 @@
-"""Published figures that the decision layer and the scores must reproduce from their inputs.
+"""Known figures that the decision layer and the scores must reproduce from their inputs.
 
-The counts below are a public surveillance system's published aggregates,
-small enough to inline; each expected value was recomputed from them.
+The counts below are small published aggregates, inlined; each expected
+value was recomputed from them by hand.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _indicators(spark, rows):
     })
 
 
-def test_priority_reproduces_published_scores(spark):
+def test_priority_reproduces_known_scores(spark):
     ranked = prioritize(risk_score(_indicators(spark, REGIONS))).collect()
     got = {r["departamento"]: (r["severidad_pct"], r["tendencia"], r["puntaje_riesgo"], r["nivel"]) for r in ranked}
     assert got == EXPECTED
@@ -86,7 +86,7 @@ def test_channel_bands_and_zones(spark):
     assert zones == ["epidemia", "alerta", "seguridad", "exito"]
 
 
-def test_naive_baselines_reproduce_published_metrics(spark):
+def test_naive_baselines_reproduce_known_metrics(spark):
     monthly_2023 = [7993, 8778, 12794, 37593, 68362, 46641, 31022, 15318, 9372, 7750, 6215, 4803]
     monthly_2024 = [12138, 37142, 69337, 96233, 32247, 7495, 2939, 1699, 2164, 2178, 3901, 4058]
     rows = [(2023 * 100 + m + 1, c) for m, c in enumerate(monthly_2023)]

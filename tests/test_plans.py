@@ -35,7 +35,7 @@ def test_scan_reads_only_needed_columns(spark, tables):
 
 def test_aggregates_combine_map_side(spark, tables):
     plan = _plan(q.cases_by_region(spark, tables))
-    assert "partial_count" in plan and "partial_sum" in plan
+    assert "partial_sum" in plan and plan.count("HashAggregate") >= 2
 
 
 @pytest.mark.parametrize(

@@ -51,9 +51,11 @@ def monthly_feature_table(joined: DataFrame, settings: ForecastSettings = Foreca
     return complete_rows(df.select(*MONTHLY_FEATURE_COLUMNS))
 
 
-def monthly_base_features(monthly: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """National monthly features without climate: seasonality and row lags of cases only."""
-    df = add_lags(_seasonal_month(monthly.select("aniomes", "casos")), "casos", settings.monthly_lags)
+def monthly_base_features(
+    monthly: DataFrame, settings: ForecastSettings = ForecastSettings(), keys: Sequence[str] = ()
+) -> DataFrame:
+    """Monthly features without climate, per series: seasonality and row lags of cases only."""
+    df = add_lags(_seasonal_month(monthly.select(*keys, "aniomes", "casos")), "casos", settings.monthly_lags, keys)
     return complete_rows(df, [f"lag{k}" for k in settings.monthly_lags])
 
 

@@ -16,15 +16,26 @@ from vigia.config import ChannelSettings, ClimateSettings, ForecastSettings, Pri
 from vigia.operators import aggregates as agg
 from vigia.operators import arima, channel, cleaning, covariates, evaluation, features, models, priority, projection, series
 from vigia.plans import decision, etl, forecasting, refresh
-from vigia.session import run_dir
+from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.sources.sinks import FactStore, read_fact, write_fact
+from vigia.sources.sinks import FactStore, path_exists, read_fact, write_fact
 from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
 from vigia.streaming import channel_alerts, delivery, weekly_counts
 
 
 # -- loading and cleaning ----------------------------------------------------------------
 
+def weekly_cube(spark: SparkSession, tables_dir: str, name: str = NOTIFICATIONS) -> DataFrame:
+    """The cases reduced once to (region, year, week, age band), checkpointed to the shared folder.
+
+    Queries that read several aggregates of the same cases (series, weights,
+    calendars, channel, priority, projection) start from this small table, so
+    the notifications are scanned and parsed a single time.
+    """
+    shared_dir(spark)
+    return agg.weekly_cube(load_fact(spark, tables_dir, name)).checkpoint(eager=True)
+
+
 def raw_notification_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_raw(spark, tables_dir)
 
@@ -142,11 +153,13 @@ def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_filled_monthly_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.gap_filled_monthly_by_region(load_fact(spark, tables_dir))
+    return series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir))
 
 
 def gap_filled_weekly_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.gap_filled_weekly(load_fact(spark, tables_dir), "ubigeo")
+    shared_dir(spark)
+    counts = load_fact(spark, tables_dir).groupBy("ubigeo", "ano", "semana").agg(agg.case_count().alias("casos"))
+    return series.gap_filled_weekly(counts.checkpoint(eager=True), "ubigeo")
 
 
 # -- climate -----------------------------------------------------------------------------
@@ -164,18 +177,18 @@ def climate_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_national_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = load_fact(spark, tables_dir)
+    fact = weekly_cube(spark, tables_dir)
     return covariates.weighted_national_climate(
         covariates.climate_region_month(load_climate(spark, tables_dir)), covariates.climate_weights(fact)
     )
 
 
 def national_monthly_climate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covariates.national_monthly_climate_join(load_fact(spark, tables_dir), load_climate(spark, tables_dir))
+    return covariates.national_monthly_climate_join(weekly_cube(spark, tables_dir), load_climate(spark, tables_dir))
 
 
 def regional_monthly_climate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covariates.regional_monthly_climate_join(load_fact(spark, tables_dir), load_climate(spark, tables_dir))
+    return covariates.regional_monthly_climate_join(weekly_cube(spark, tables_dir), load_climate(spark, tables_dir))
 
 
 # -- feature tables, splits and naive baselines --------------------------------------------
@@ -207,8 +220,14 @@ def walk_forward_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.walk_forward_folds(monthly_features(spark, tables_dir))
 
 
+def _regional_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    cube = weekly_cube(spark, tables_dir)
+    joined = covariates.regional_monthly_climate_join(cube, load_climate(spark, tables_dir))
+    return features.regional_feature_table(joined), covariates.climate_weights(cube)
+
+
 def regional_model_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.regional_model_eligibility(regional_features(spark, tables_dir), climate_weights(spark, tables_dir))
+    return features.regional_model_eligibility(*_regional_inputs(spark, tables_dir))
 
 
 def persistence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,8 +293,14 @@ def region_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
 
 
+def district_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional risk score and priority level, one level down: per district code."""
+    indicators = priority.region_indicators(load_fact(spark, tables_dir), key="ubigeo")
+    return priority.prioritize(priority.risk_score(indicators), key="ubigeo")
+
+
 def recommendation_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = load_fact(spark, tables_dir)
+    fact = weekly_cube(spark, tables_dir)
     ranked = priority.prioritize(priority.risk_score(priority.region_indicators(fact)))
     return priority.recommendation_facts(fact, ranked, channel.channel_zones(fact))
 
@@ -358,7 +383,7 @@ def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per_region_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
-    filled = series.gap_filled_monthly_by_region(load_fact(spark, tables_dir))
+    filled = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir))
     keyed = filled.withColumn("ano", (F.col("aniomes") / 100).cast("int"))
     out = arima.seasonal_arima(keyed, "departamento", SETTINGS.test_year, "sarima")
     return out.select("departamento", "aniomes", "casos_real", "casos_predicho", "error")
@@ -375,8 +400,8 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regional_forests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = regional_features(spark, tables_dir)
-    eligible = features.regional_model_eligibility(feats, climate_weights(spark, tables_dir))
+    feats, weights = _regional_inputs(spark, tables_dir)
+    eligible = features.regional_model_eligibility(feats, weights)
     keys = [r["departamento"] for r in eligible.where("elegible").select("departamento").collect()]
     spec = models.ModelSpec("rf_regional", "forest", SETTINGS.regional_features, forest=SETTINGS.regional_forest)
     forecasts = models.forecast_by_key(feats, "departamento", keys, spec, SETTINGS.test_year, SETTINGS.parallel_fits)
@@ -384,7 +409,21 @@ def regional_forests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decision.monthly_projection(load_fact(spark, tables_dir), load_climate(spark, tables_dir), SETTINGS)
+    return decision.monthly_projection(weekly_cube(spark, tables_dir), load_climate(spark, tables_dir), SETTINGS)
+
+
+def regional_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve months ahead for every region at once, with one base forest pooled over all regions.
+
+    Regions are put on a complete calendar first, so lags are calendar lags
+    even for regions with months without cases; every projection step scores
+    all regions in one pass.
+    """
+    filled = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir)).persist()
+    keys = ("departamento",)
+    feats = features.monthly_base_features(filled, SETTINGS, keys)
+    model = models.monthly_model_specs(SETTINGS)["rf_base"].fit(feats)
+    return projection.project(filled, model, SETTINGS.projection_horizon, SETTINGS.monthly_lags, keys)
 
 
 def projection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,6 +468,22 @@ def channel_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/zonas")
 
 
+def channel_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks of the current year that entered the epidemic zone, with the streamed batch that flagged them."""
+    run = run_dir(spark, "channel_alert_log")
+    sources = [_stream_source(tables_dir, NOTIFICATIONS), _stream_source(tables_dir, LATE_DELIVERY)]
+    alerts = f"{run}/alertas"
+    channel_alerts.run_channel_alerts(
+        spark, sources, f"{run}/semanal", f"{run}/zonas", alerts, f"{run}/checkpoint", max_files_per_trigger=1
+    )
+    schema = "lote int, semana int, casos_2024 bigint, p75_umbral bigint"
+    if not path_exists(spark, alerts):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(alerts).select(
+        F.col("lote").cast("int").alias("lote"), "semana", "casos_2024", "p75_umbral"
+    )
+
+
 def _store_with_delivery(spark: SparkSession, tables_dir: str, job: str):
     run = run_dir(spark, job)
     store = FactStore(spark, f"{run}/fact")
@@ -483,7 +538,7 @@ def decision_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = load_fact(spark, tables_dir)
+    fact = weekly_cube(spark, tables_dir)
     zones = channel.channel_zones(fact)
     ranked = priority.prioritize(priority.risk_score(priority.region_indicators(fact)))
     projected = decision.monthly_projection(fact, load_climate(spark, tables_dir), SETTINGS)

@@ -83,12 +83,13 @@ def test_late_delivery_append_and_upsert_are_idempotent(spark, tables):
     work = tempfile.mkdtemp(prefix="vigia-delivery-")
     store = FactStore(spark, os.path.join(work, "fact"))
     store.create(load_fact(spark, tables))
-    counts = os.path.join(work, "counts")
+    counts, by_batch = os.path.join(work, "counts"), os.path.join(work, "counts_by_batch")
     weekly_counts(store.read()).write.mode("overwrite").partitionBy("ano").parquet(counts)
+    delivery.write_batch_counts(store.read(), "base", by_batch)
     raw = load_raw(spark, tables, LATE_DELIVERY, optional=RAW_COLUMNS)
     for _ in range(2):
         valid = delivery.append_delivery(store, raw, "tardias", os.path.join(work, "quarantine"))
-        delivery.merge_delivery_counts(spark, store, valid, counts)
+        delivery.merge_delivery_counts(spark, valid, "tardias", counts, by_batch)
     both = load_fact(spark, tables).unionByName(load_fact(spark, tables, LATE_DELIVERY))
     assert _multiset(store.read()) == _multiset(both)
     got = spark.read.parquet(counts).select("departamento", "ano", "semana", "casos", "casos_graves")

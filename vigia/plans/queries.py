@@ -18,7 +18,7 @@ from vigia.operators import arima, channel, cleaning, covariates, evaluation, fe
 from vigia.plans import decision, etl, forecasting, refresh
 from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.sources.sinks import FactStore, path_exists, read_fact, write_fact
+from vigia.sources.sinks import BASE_BATCH, FactStore, path_exists, read_fact, write_fact
 from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
 from vigia.streaming import channel_alerts, delivery, weekly_counts
 
@@ -501,12 +501,13 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "late_delivery_upsert")
-    counts = f"{run}/conteos"
-    base_counts = weekly_counts.weekly_counts(store.read())
-    base_counts.write.mode("overwrite").partitionBy("ano").parquet(counts)
+    counts, by_batch = f"{run}/conteos", f"{run}/conteos_por_lote"
+    base = store.read()
+    weekly_counts.weekly_counts(base).write.mode("overwrite").partitionBy("ano").parquet(counts)
+    delivery.write_batch_counts(base, BASE_BATCH, by_batch)
     for _ in range(2):  # applying the same delivery twice gives the same table
         valid = delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
-        delivery.merge_delivery_counts(spark, store, valid, counts)
+        delivery.merge_delivery_counts(spark, valid, LATE_DELIVERY, counts, by_batch)
     return spark.read.parquet(counts).select(
         "departamento", F.col("ano").cast("int").alias("ano"), "semana", "casos", "casos_graves"
     )

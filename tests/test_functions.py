@@ -105,3 +105,8 @@ def test_interpolated_quartiles_golden(spark):
     assert [tuple(r) for r in rows] == [(227.5, 307.0, 810.5), (247.0, 417.0, 849.0)]
     rounded = spark.createDataFrame([(227.5,), (810.5,)], "x double").select(report_round("x", 0)).collect()
     assert [r[0] for r in rounded] == [228.0, 810.0]
+
+
+def test_week_to_month_falls_back_for_labels_without_a_date(spark):
+    df = spark.createDataFrame([(0, 9), (10000, 53), (2024, 1)], "a int, s int")
+    assert [r[0] for r in df.select(week_to_month("a", "s")).collect()] == [2, 12, 1]

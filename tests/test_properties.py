@@ -105,3 +105,22 @@ def test_operators_accept_the_weekly_cube(spark, data_root):
               lambda f: monthly_series(f, ("departamento",)), climate_weights]
     for build in builds:
         assert Counter(map(tuple, build(fact).collect())) == Counter(map(tuple, build(cube).collect()))
+
+
+def test_shared_aggregates_equal_separate_ones(spark, data_root):
+    fact = load_fact(spark, os.path.join(data_root, "odd"))
+    shared = agg.shared_aggregates(fact).persist()
+    pairs = {
+        "agg_casos_por_anio": (agg.cases_by_year(fact), True),
+        "agg_casos_por_anio_semana": (agg.weekly_series(fact), False),
+        "agg_casos_por_departamento": (agg.cases_by_region(fact), True),
+        "agg_casos_por_severidad": (agg.cases_by_severity(fact), False),
+        "agg_casos_por_grupo_edad": (agg.cases_by_age_band(fact), False),
+        "agg_casos_por_sexo": (agg.cases_by_sex(fact), False),
+        "agg_dep_anio": (agg.cases_by_region_year(fact), False),
+        "dim_tiempo": (agg.time_dimension(fact), False),
+        "dim_geografia": (agg.geo_dimension(fact), False),
+    }
+    for name, (separate, severe) in pairs.items():
+        one_pass = agg.shared_aggregate(shared, name, severe)
+        assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, separate.select(*one_pass.columns).collect()))

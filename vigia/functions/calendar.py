@@ -21,10 +21,21 @@ def week_key(year: Column | str, week: Column | str) -> Column:
     return F.concat(_col(year).cast("string"), F.lit("-W"), F.lpad(_col(week).cast("string"), 2, "0"))
 
 
+# Mean weeks per month, for labels that do not form a date.
+WEEKS_PER_MONTH = 4.345
+
+
 def week_to_month(year: Column | str, week: Column | str) -> Column:
-    """Calendar month of 1 January plus 7 * (week - 1) days; a whole week goes to one month."""
-    start = F.make_date(_col(year), F.lit(1), F.lit(1))
-    return F.month(F.date_add(start, (_col(week) - 1) * 7))
+    """Calendar month of 1 January plus 7 * (week - 1) days; a whole week goes to one month.
+
+    Labels that do not form a date (a year outside 1..9999, or no week) fall
+    back to the week's share of the year, clamped to 1..12, instead of failing.
+    """
+    y, w = _col(year), _col(week)
+    start = F.make_date(y, F.lit(1), F.lit(1))
+    by_date = F.month(F.date_add(start, (w - 1) * 7))
+    by_share = F.least(F.greatest(F.floor((w - 1) / WEEKS_PER_MONTH).cast("int") + 1, F.lit(1)), F.lit(12))
+    return F.when(y.between(1, 9999) & w.isNotNull(), by_date).otherwise(by_share)
 
 
 def month_key(year: Column | str, month: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigia.config import KpiSettings
 from vigia.functions.numeric import ratio, report_round
-from vigia.functions.text import AGE_LABELS, contains_replacement_char
+from vigia.functions.text import contains_replacement_char
 from vigia.operators.cleaning import ALL_DELIVERIES, FACT_CTE, fact_cte
 
 
@@ -32,7 +32,7 @@ def severe_count():
     return F.coalesce(F.sum("es_grave"), F.lit(0)).cast("bigint")
 
 
-def _cases(*keys: str, severe: bool = False):
+def _cases(severe: bool = False):
     aggs = [case_count().alias("casos")]
     if severe:
         aggs.append(severe_count().alias("casos_graves"))
@@ -107,8 +107,40 @@ def approx_district_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Bands sort by their lower bound, not as text ('5-11' before '12-17').
-AGE_BAND_ORDER = {label: i for i, label in enumerate(AGE_LABELS)}
+# The seven published aggregates and the two dimensions, as grouping sets of one pass.
+SHARED_SETS = {
+    "agg_casos_por_anio": ("ano",),
+    "agg_casos_por_anio_semana": ("ano", "semana"),
+    "agg_casos_por_departamento": ("departamento",),
+    "agg_casos_por_severidad": ("severidad",),
+    "agg_casos_por_grupo_edad": ("grupo_edad",),
+    "agg_casos_por_sexo": ("sexo",),
+    "agg_dep_anio": ("departamento", "ano"),
+    "dim_tiempo": ("id_tiempo", "ano", "semana"),
+    "dim_geografia": ("departamento", "provincia", "distrito", "ubigeo"),
+}
+_SHARED_COLUMNS = tuple(dict.fromkeys(c for cols in SHARED_SETS.values() for c in cols))
+
+
+def shared_aggregates(fact: DataFrame) -> DataFrame:
+    """Every published aggregate and dimension from ONE scan of the fact, tagged by grouping set.
+
+    Spark expands each row into the grouping sets and aggregates map-side
+    before a single shuffle, so the fact is read once for all nine outputs.
+    Split the result with :func:`shared_aggregate`.
+    """
+    return fact.groupingSets([list(s) for s in SHARED_SETS.values()], *_SHARED_COLUMNS).agg(
+        case_count().alias("casos"), severe_count().alias("casos_graves"), F.grouping_id().alias("_set")
+    )
+
+
+def shared_aggregate(shared: DataFrame, name: str, severe: bool = False) -> DataFrame:
+    """One output of :func:`shared_aggregates`: its key columns, cases and optionally severe cases."""
+    keys = SHARED_SETS[name]
+    n = len(_SHARED_COLUMNS)
+    set_id = sum(1 << (n - 1 - i) for i, c in enumerate(_SHARED_COLUMNS) if c not in keys)
+    measures = [] if name.startswith("dim_") else ["casos"] + (["casos_graves"] if severe else [])
+    return shared.where(F.col("_set") == set_id).select(*keys, *measures)
 
 
 def national_totals(fact: DataFrame) -> DataFrame:

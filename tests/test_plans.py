@@ -39,7 +39,9 @@ def test_aggregates_combine_map_side(spark, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["district_endemic_channels", "regional_endemic_channels", "channel_zones", "kpi_record"]
+    "name",
+    ["district_endemic_channels", "regional_endemic_channels", "channel_zones", "kpi_record", "region_priority",
+     "district_priority", "region_risk_score"],
 )
 def test_one_scan_of_the_cases(spark, tables, name):
     plan = _formatted(getattr(q, name)(spark, tables))

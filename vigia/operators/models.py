@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
 from vigia.functions.numeric import log_target, unlog
+from vigia.session import shared_dir
 
 FEATURES = "features"
 LABEL = "label"
@@ -211,6 +212,7 @@ def walk_forward(
     A month's prediction only sees rows strictly before it. The folds are
     independent, so all (fold, model) fits are submitted concurrently.
     """
+    shared_dir(features.sparkSession)
     w = Window.partitionBy().orderBy("aniomes")
     numbered = features.withColumn("_i", F.row_number().over(w) - 1).persist()
     folds = [
@@ -222,7 +224,8 @@ def walk_forward(
 
     def one(i: int, spec: ModelSpec) -> DataFrame:
         model = spec.fit(numbered.where(F.col("_i") < i))
-        return model.predict(numbered.where(F.col("_i") == i), spec.name)
+        # Materialise the fold's prediction so that the fitted forest can be freed at once.
+        return model.predict(numbered.where(F.col("_i") == i), spec.name).checkpoint(eager=True)
 
     tasks = [lambda i=i, s=s: one(i, s) for s in specs for i in folds]
     parts = run_parallel(tasks, fit_slots(features.sparkSession, settings.parallel_fits))
@@ -245,12 +248,14 @@ def forecast_by_key(
     workers: int = 4,
 ) -> DataFrame:
     """One model per eligible key, each fitted on its own rows; fits run concurrently."""
+    shared_dir(features.sparkSession)
     features = features.persist()
 
     def one(k: str) -> DataFrame:
         rows = features.where(F.col(key) == k)
         train, test = _train_test(rows, test_year)
-        return spec.fit(train).predict(test, spec.name, keys=(key,))
+        # Materialise the key's forecasts so that its fitted model can be freed at once.
+        return spec.fit(train).predict(test, spec.name, keys=(key,)).checkpoint(eager=True)
 
     parts = run_parallel([lambda k=k: one(k) for k in eligible_keys], fit_slots(features.sparkSession, workers))
     if not parts:

@@ -37,6 +37,17 @@ def assemble(df: DataFrame, feature_cols: Sequence[str], target: str = "casos")
     return assembler.transform(df).withColumn(LABEL, log_target(target))
 
 
+def training_rows(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+    """Assembled training rows in one partition.
+
+    Training sets here are series reduced to periods (hundreds of rows, or
+    keys x months when pooled), so one partition holds them easily, and MLlib
+    then keeps one split-statistics buffer per fit instead of one per
+    partition, which bounds the heap each concurrent fit needs.
+    """
+    return assemble(df, feature_cols).coalesce(1)
+
+
 @dataclass
 class FittedModel:
     """A fitted MLlib model plus the offset added back to its predictions (the training mean for boosting)."""
@@ -72,7 +83,7 @@ def fit_forest(train: DataFrame, feature_cols: Sequence[str], settings: ForestSe
         maxBins=settings.max_bins,
         maxMemoryInMB=settings.max_memory_mb,
     )
-    return FittedModel(learner.fit(assemble(train, feature_cols)), tuple(feature_cols))
+    return FittedModel(learner.fit(training_rows(train, feature_cols)), tuple(feature_cols))
 
 
 def fit_boosting(train: DataFrame, feature_cols: Sequence[str], settings: BoostingSettings) -> FittedModel:
@@ -83,7 +94,7 @@ def fit_boosting(train: DataFrame, feature_cols: Sequence[str], settings: Boosti
     ``learning_rate`` x residual. The mean is removed from the label before
     fitting and added back to every prediction.
     """
-    data = assemble(train, feature_cols)
+    data = training_rows(train, feature_cols)
     mean = data.agg(F.avg(LABEL)).first()[0] or 0.0
     centered = data.withColumn(LABEL, F.col(LABEL) - F.lit(mean))
     learner = GBTRegressor(

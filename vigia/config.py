@@ -107,8 +107,10 @@ class ForecastSettings:
         default_factory=lambda: ForestSettings(trees=400, depth=8, subset_strategy="all", max_bins=128)
     )
     monthly_boosting: BoostingSettings = field(default_factory=BoostingSettings)
+    # Walk-forward refits before every month, so its many fits use fewer bins;
+    # on training sets of a few hundred months 64 bins already split near every value.
     walk_forward_forest: ForestSettings = field(
-        default_factory=lambda: ForestSettings(trees=200, depth=8, subset_strategy="all", max_bins=128)
+        default_factory=lambda: ForestSettings(trees=200, depth=8, subset_strategy="all", max_bins=64)
     )
     walk_forward_start_year: int = 2019
     walk_forward_min_train: int = 24

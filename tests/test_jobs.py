@@ -90,3 +90,19 @@ def test_refresh_resumes_after_a_stop(spark, tables):
     assert second == [SKIPPED, SKIPPED, RAN, RAN]
     third = [r["estado"] for r in surveillance_refresh(*args, settings=LIGHT).collect()]
     assert third == [SKIPPED] * 4
+
+
+def test_weekly_predictions_stay_within_the_training_range(spark, tables):
+    from pyspark.sql import functions as F
+
+    from vigia.operators.aggregates import weekly_series
+    from vigia.operators.features import weekly_lag_features
+
+    fact = load_fact(spark, tables)
+    train = weekly_lag_features(weekly_series(fact)).where("ano <= 2023")
+    low, high = train.agg(F.min("casos"), F.max("casos")).first()
+    out = tempfile.mkdtemp(prefix="vigia-weekly-")
+    predictions = weekly_forecast_job(spark, fact, out, LIGHT).collect()
+    test_weeks = weekly_lag_features(weekly_series(fact)).where("ano = 2024").count()
+    assert len(predictions) == test_weeks
+    assert all(low <= r["casos_predicho"] <= high for r in predictions)

@@ -2,9 +2,12 @@
 
 A query takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
 table per input (``notificaciones``, ``notificaciones_tardias``,
-``clima_mensual``). Queries are lazy unless their purpose is to store
-something (tables, checkpoints, reports); those write below the session's
-shared folder (``spark.checkpoint.dir``) and return what they stored.
+``clima_mensual``). Single-aggregate queries are lazy. Queries that read
+several aggregates of the same cases first reduce them to the weekly cube
+and checkpoint it (one eager pass over the cases); the rest stays lazy.
+Queries whose purpose is to store something (tables, stream checkpoints,
+reports) write below the session's shared folder (``spark.checkpoint.dir``),
+in a fresh folder per run, and return what they stored.
 """
 
 from __future__ import annotations

@@ -505,9 +505,9 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "late_delivery_upsert")
     counts, by_batch = f"{run}/conteos", f"{run}/conteos_por_lote"
-    base = store.read()
-    weekly_counts.weekly_counts(base).write.mode("overwrite").partitionBy("ano").parquet(counts)
-    delivery.write_batch_counts(base, BASE_BATCH, by_batch)
+    delivery.write_batch_counts(store.read(), BASE_BATCH, by_batch)
+    base_counts = spark.read.parquet(by_batch).where(F.col("lote") == BASE_BATCH).drop("lote")
+    base_counts.write.mode("overwrite").partitionBy("ano").parquet(counts)
     for _ in range(2):  # applying the same delivery twice gives the same table
         valid = delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
         delivery.merge_delivery_counts(spark, valid, LATE_DELIVERY, counts, by_batch)

@@ -21,7 +21,7 @@ from vigia.operators import arima, channel, cleaning, covariates, evaluation, fe
 from vigia.plans import decision, etl, forecasting, refresh
 from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.sources.sinks import BASE_BATCH, FactStore, path_exists, read_fact, write_fact
+from vigia.sources.sinks import BASE_BATCH, FactStore, path_exists, read_fact, write_fact, write_report, write_table
 from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
 from vigia.streaming import channel_alerts, delivery, weekly_counts
 
@@ -56,7 +56,10 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_period_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quarantine(load_raw(spark, tables_dir, optional=RAW_COLUMNS))
+    """Raw rows with an unusable year or week, written apart from the fact and read back."""
+    path = f"{run_dir(spark, 'invalid_period_quarantine')}/cuarentena"
+    write_table(cleaning.quarantine(load_raw(spark, tables_dir, optional=RAW_COLUMNS)), path)
+    return spark.read.parquet(path)
 
 
 # -- aggregates and dimensions -----------------------------------------------------------
@@ -129,8 +132,18 @@ def kpi_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.kpi_record(load_fact(spark, tables_dir))
 
 
+def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI record, also written as one UTF-8 JSON document."""
+    kpis = kpi_record(spark, tables_dir)
+    write_report(kpis, f"{run_dir(spark, 'kpi_record')}/kpis")
+    return kpis
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.dashboard_kpis(agg.kpi_record(load_fact(spark, tables_dir)))
+    """The dashboard row, also written as a headed table."""
+    row = agg.dashboard_kpis(agg.kpi_record(load_fact(spark, tables_dir)))
+    write_table(row, f"{run_dir(spark, 'dashboard_kpis')}/kpis_dashboard", fmt="csv", single_file=True)
+    return row
 
 
 # -- series and calendars ----------------------------------------------------------------
@@ -293,7 +306,11 @@ def region_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
+    """The ranked regions, also written as a headed table ordered by rank."""
+    ranked = priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
+    path = f"{run_dir(spark, 'region_priority')}/prioridad_departamentos"
+    write_table(ranked, path, fmt="csv", order_by=["rango"], single_file=True)
+    return ranked
 
 
 def district_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,9 +387,12 @@ def national_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame
         fitted.unionByName(naive),
         {"rf_base": "rf_sin_clima", "gbt_clima": "gbt_con_clima", evaluation.PERSISTENCE: "persistencia"},
     )
-    return table.select(
+    table = table.select(
         (F.col("aniomes") % 100).cast("int").alias("mes"), "casos_real", "rf_sin_clima", "gbt_con_clima", "persistencia"
-    )
+    ).checkpoint(eager=True)
+    path = f"{run_dir(spark, 'national_prediction_table')}/ml2_pred_nacional"
+    write_table(table, path, fmt="csv", order_by=["mes"], single_file=True)
+    return table
 
 
 def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

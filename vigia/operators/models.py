@@ -37,15 +37,23 @@ def assemble(df: DataFrame, feature_cols: Sequence[str], target: str = "casos")
     return assembler.transform(df).withColumn(LABEL, log_target(target))
 
 
+# Training rows per partition of a fit; MLlib keeps one split-statistics buffer per partition.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
 def training_rows(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    """Assembled training rows in one partition.
+    """Assembled training rows in as few partitions as their size needs.
 
-    Training sets here are series reduced to periods (hundreds of rows, or
-    keys x months when pooled), so one partition holds them easily, and MLlib
-    then keeps one split-statistics buffer per fit instead of one per
-    partition, which bounds the heap each concurrent fit needs.
+    Training sets are series reduced to periods: hundreds of rows, or keys x
+    months when pooled. One partition per ``ROWS_PER_FIT_PARTITION`` rows
+    keeps MLlib to a few split-statistics buffers per fit, which bounds the
+    heap each concurrent fit needs, while a pooled model over thousands of
+    districts still trains on several tasks.
     """
-    return assemble(df, feature_cols).coalesce(1)
+    data = assemble(df, feature_cols)
+    if data.rdd.getNumPartitions() <= 1:
+        return data
+    return data.coalesce(max(1, -(-data.count() // ROWS_PER_FIT_PARTITION)))
 
 
 @dataclass

@@ -174,17 +174,18 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     Only the text is looked at. A null text, one without a letter, and every
     text if there is no model, is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model and (model.languages, model.scores, model.bias, model.temperature))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value and LanguageModel(*shared.value)
         for batch in batches:
             for part in pieces(pa.Table.from_batches([batch]), "text"):
                 texts = [t or "" for t in part["text"].to_pylist()]
-                known = np.array([shared.value is not None and _LETTER.search(t) is not None for t in texts], bool)
+                known = np.array([own is not None and _LETTER.search(t) is not None for t in texts], bool)
                 names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if known.any():
-                    odds = shared.value.probabilities([t for t, k in zip(texts, known) if k])
-                    names[known] = np.array(shared.value.languages, object)[odds.argmax(axis=1)]
+                    odds = own.probabilities([t for t, k in zip(texts, known) if k])
+                    names[known] = np.array(own.languages, object)[odds.argmax(axis=1)]
                     scores[known] = odds.max(axis=1)
                 yield from pa.table({"doc_id": part["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": scores}).to_batches()
 

@@ -110,3 +110,8 @@ def test_interpolated_quartiles_golden(spark):
 def test_week_to_month_falls_back_for_labels_without_a_date(spark):
     df = spark.createDataFrame([(0, 9), (10000, 53), (2024, 1)], "a int, s int")
     assert [r[0] for r in df.select(week_to_month("a", "s")).collect()] == [2, 12, 1]
+
+
+def test_line_breaks_are_no_part_of_an_integer(spark):
+    rows = spark.createDataFrame([("12\n",), ("2024\r",), ("12",)], "a string")
+    assert [r[0] for r in rows.select(lenient_int("a")).collect()] == [None, None, 12]

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
-from vigia.operators import arima, evaluation, models
+from vigia.operators import arima, evaluation, models, trees
 from vigia.operators.features import monthly_base_features
 from vigia.operators.projection import project, projection_summary
 
@@ -93,7 +93,7 @@ def test_grouped_arima_gives_forecasts_and_error_rows(spark):
 
 
 SMALL = ForecastSettings(
-    monthly_forest=ForestSettings(trees=20, depth=6, subset_strategy="all", max_bins=64),
+    monthly_forest=ForestSettings(trees=20, depth=6, subset_strategy="all"),
     monthly_boosting=BoostingSettings(rounds=30, depth=3),
     walk_forward_forest=ForestSettings(trees=10, depth=5, subset_strategy="all"),
     walk_forward_start_year=2024,
@@ -117,9 +117,31 @@ def test_forest_and_boosting_beat_a_mean_forecast(spark, planted):
     assert forecasts.where("modelo = 'rf_base'").agg(F.max("casos_predicho")).first()[0] <= train_max
     importances = fitted["rf_base"].model.featureImportances.toArray()
     assert importances.sum() == pytest.approx(1.0)
-    assert fitted["gbt_base"].offset == pytest.approx(
-        planted.where("ano < 2024").agg(F.avg(F.log1p("casos"))).first()[0]
-    )
+    assert set(fitted) == {"rf_base"}
+
+
+def test_first_two_boosting_stages_by_hand():
+    x, y = np.array([[1.0], [2.0], [3.0], [4.0]]), np.array([0.0, 0.0, 4.0, 4.0])
+    asked = np.array([[1.0], [4.0]])
+    one = trees.boosted_forecast(x, y, asked, BoostingSettings(rounds=1, depth=1, learning_rate=0.05))
+    two = trees.boosted_forecast(x, y, asked, BoostingSettings(rounds=2, depth=1, learning_rate=0.05))
+    assert one == pytest.approx([1.9, 2.1])  # the mean 2, then 0.05 of the residuals -2 and 2
+    assert two == pytest.approx([1.805, 2.195])  # then 0.05 of -1.9 and 1.9
+
+
+def test_forest_has_a_bin_for_every_distinct_value(spark, planted):
+    data = models.assemble(planted, SMALL.base_features)
+    distinct = max(len({r[c] for r in planted.collect()}) for c in SMALL.base_features)
+    assert models.most_distinct(data, SMALL.base_features) == distinct
+    model = models.fit_forest(planted, SMALL.base_features, ForestSettings(trees=2, depth=2)).model
+    assert model.getMaxBins() == distinct
+
+
+def test_series_are_fitted_in_several_tasks(spark):
+    rows = [(k, m, y, c) for k in "ABCDEFGH" for m, y, c, _ in _monthly_rows()[-20:]]
+    series = spark.createDataFrame(rows, "region string, aniomes int, ano int, casos long")
+    fitted = arima.seasonal_arima(series, "region", 2024, "sarima")
+    assert fitted.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_walk_forward_never_sees_later_rows(spark, planted):

@@ -15,7 +15,8 @@ from vigia.operators.channel import channel_zones
 from vigia.sources.sinks import FactStore, read_fact, write_fact
 from vigia.sources.tables import LATE_DELIVERY, load_fact, load_raw, table_path
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.streaming import channel_alerts, delivery
+from vigia.plans import queries
+from vigia.streaming import channel_alerts, delivery, merge
 from vigia.streaming.weekly_counts import run_weekly_counts, weekly_counts
 
 
@@ -59,7 +60,7 @@ def test_channel_alert_stream_equals_batch_zones(spark, tables):
     channel_alerts.run_channel_alerts(spark, sources, *paths, max_files_per_trigger=1)
     channel_alerts.run_channel_alerts(spark, sources, *paths, max_files_per_trigger=1)
     both = load_fact(spark, tables).unionByName(load_fact(spark, tables, LATE_DELIVERY))
-    assert _multiset(spark.read.parquet(paths[1])) == _multiset(channel_zones(both))
+    assert _multiset(channel_alerts.latest_zones(spark, paths[1])) == _multiset(channel_zones(both))
     alerts = spark.read.parquet(paths[2])
     epidemic_now = {r["semana"] for r in channel_zones(both).where("zona_2024 = 'epidemia'").collect()}
     assert {r["semana"] for r in alerts.collect()} == epidemic_now
@@ -103,3 +104,21 @@ def test_store_refuses_to_overwrite_base_by_append(spark, tables):
     store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="vigia-fact-"), "fact"))
     with pytest.raises(ValueError):
         store.append(load_fact(spark, tables), "base")
+
+
+def test_streams_read_tables_of_part_files(spark, tables):
+    folder = tempfile.mkdtemp(prefix="vigia-parts-")
+    for name in ("notificaciones", LATE_DELIVERY):
+        spark.read.parquet(table_path(tables, name)).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    both = load_fact(spark, tables).unionByName(load_fact(spark, tables, LATE_DELIVERY))
+    counts = queries.weekly_counts_stream(spark, folder)
+    assert _multiset(counts) == _multiset(weekly_counts(load_fact(spark, tables)))
+    assert _multiset(queries.channel_alert_stream(spark, folder)) == _multiset(channel_zones(both))
+    assert queries.channel_alert_log(spark, folder).count() > 0
+
+
+def test_upsert_after_a_stop_before_the_first_file(spark):
+    target = tempfile.mkdtemp(prefix="vigia-stopped-")  # a folder without data files
+    rows = spark.createDataFrame([("A", 2024, 1, 5)], "region string, ano int, semana int, casos long")
+    merge.upsert(spark, rows, target, ("region", "ano", "semana"))
+    assert spark.read.parquet(target).count() == 1

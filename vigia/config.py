@@ -68,7 +68,7 @@ class ForestSettings:
     depth: int = 8
     seed: int = 42
     subset_strategy: str = "auto"
-    max_bins: int = 32
+    max_bins: int | None = None  # None: a bin for every distinct training value
     # Memory for split statistics per fit; the series are short, so a small cap
     # lets several fits share one driver without running out of heap.
     max_memory_mb: int = 64
@@ -80,8 +80,6 @@ class BoostingSettings:
     depth: int = 3
     learning_rate: float = 0.05
     seed: int = 42
-    max_bins: int = 128
-    max_memory_mb: int = 64
 
 
 @dataclass(frozen=True)
@@ -104,18 +102,16 @@ class ForecastSettings:
     exogenous_features: tuple[str, ...] = ("t2m", "rh2m", "prec", "prec_l1", "prec_l2")
     weekly_forest: ForestSettings = field(default_factory=ForestSettings)
     monthly_forest: ForestSettings = field(
-        default_factory=lambda: ForestSettings(trees=400, depth=8, subset_strategy="all", max_bins=128)
+        default_factory=lambda: ForestSettings(trees=400, depth=8, subset_strategy="all")
     )
     monthly_boosting: BoostingSettings = field(default_factory=BoostingSettings)
-    # Walk-forward refits before every month, so its many fits use fewer bins;
-    # on training sets of a few hundred months 64 bins already split near every value.
     walk_forward_forest: ForestSettings = field(
-        default_factory=lambda: ForestSettings(trees=200, depth=8, subset_strategy="all", max_bins=64)
+        default_factory=lambda: ForestSettings(trees=200, depth=8, subset_strategy="all")
     )
     walk_forward_start_year: int = 2019
     walk_forward_min_train: int = 24
     regional_forest: ForestSettings = field(
-        default_factory=lambda: ForestSettings(trees=300, depth=8, subset_strategy="all", max_bins=128)
+        default_factory=lambda: ForestSettings(trees=300, depth=8, subset_strategy="all")
     )
     regional_min_train: int = 24
     regional_min_test: int = 6

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits, and an optional '.' followed by digits; group 1 is the integer part.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Sex codes and their published labels, plus the label of anything else.
 SEX_LABELS = {"M": "Masculino", "F": "Femenino"}

@@ -1,31 +1,29 @@
-"""Tree-based forecasters on MLlib: random forests, gradient boosting, walk-forward and per-key fits.
+"""Tree-based forecasters: random forests, gradient boosting, walk-forward and per-key fits.
 
 Every model is fitted on log(1 + cases) and its prediction p is turned back
 with exp(p) - 1, without clipping. Every forecaster returns the common
 shape ``(keys..., modelo, period, casos_real, casos_predicho)``.
 
-The series here are bounded by the calendar (a few hundred months or
-weeks), whatever the number of cases behind them, so a fit is dominated by
-job latency, not data volume. Independent fits (walk-forward folds, regions,
-model variants) are therefore submitted concurrently from a small thread
-pool; Spark runs their jobs side by side on the cluster.
+Forests that are used again after their fit, for importances or projections,
+are MLlib models. Forecasts that need many small fits (boosting stages,
+walk-forward folds, regions) run as grouped tasks, one fit per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
 from vigia.functions.numeric import log_target, unlog
-from vigia.session import shared_dir
+from vigia.operators.trees import grouped_forecasts
 
 FEATURES = "features"
 LABEL = "label"
@@ -37,32 +35,12 @@ def assemble(df: DataFrame, feature_cols: Sequence[str], target: str = "casos")
     return assembler.transform(df).withColumn(LABEL, log_target(target))
 
 
-# Training rows per partition of a fit; MLlib keeps one split-statistics buffer per partition.
-ROWS_PER_FIT_PARTITION = 250_000
-
-
-def training_rows(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    """Assembled training rows in as few partitions as their size needs.
-
-    Training sets are series reduced to periods: hundreds of rows, or keys x
-    months when pooled. One partition per ``ROWS_PER_FIT_PARTITION`` rows
-    keeps MLlib to a few split-statistics buffers per fit, which bounds the
-    heap each concurrent fit needs, while a pooled model over thousands of
-    districts still trains on several tasks.
-    """
-    data = assemble(df, feature_cols)
-    if data.rdd.getNumPartitions() <= 1:
-        return data
-    return data.coalesce(max(1, -(-data.count() // ROWS_PER_FIT_PARTITION)))
-
-
 @dataclass
 class FittedModel:
-    """A fitted MLlib model plus the offset added back to its predictions (the training mean for boosting)."""
+    """A fitted MLlib model and the features it reads."""
 
     model: object
     feature_cols: tuple[str, ...]
-    offset: float = 0.0
 
     def predict(self, df: DataFrame, name: str, keys: Sequence[str] = (), period: str = "aniomes") -> DataFrame:
         scored = self.model.transform(assemble(df, self.feature_cols))
@@ -71,7 +49,7 @@ class FittedModel:
             F.lit(name).alias("modelo"),
             period,
             F.col("casos").cast("bigint").alias("casos_real"),
-            unlog(F.col("prediction") + F.lit(self.offset)).alias("casos_predicho"),
+            unlog("prediction").alias("casos_predicho"),
         )
 
     def importances(self, spark: SparkSession, digits: int) -> DataFrame:
@@ -80,7 +58,15 @@ class FittedModel:
         return spark.createDataFrame(rows, "feature string, importancia double")
 
 
+def most_distinct(data: DataFrame, feature_cols: Sequence[str]) -> int:
+    """The largest number of distinct values that a feature has."""
+    return max(data.agg(*[F.count_distinct(c) for c in feature_cols]).first())
+
+
 def fit_forest(train: DataFrame, feature_cols: Sequence[str], settings: ForestSettings) -> FittedModel:
+    """Fit on one partition, as the series are short, with a bin for every distinct value unless ``max_bins`` is set."""
+    data = assemble(train, feature_cols).coalesce(1).persist()
+    bins = settings.max_bins or max(2, most_distinct(data, feature_cols))
     learner = RandomForestRegressor(
         featuresCol=FEATURES,
         labelCol=LABEL,
@@ -88,57 +74,13 @@ def fit_forest(train: DataFrame, feature_cols: Sequence[str], settings: ForestSe
         maxDepth=settings.depth,
         seed=settings.seed,
         featureSubsetStrategy=settings.subset_strategy,
-        maxBins=settings.max_bins,
-        maxMemoryInMB=settings.max_memory_mb,
-    )
-    return FittedModel(learner.fit(training_rows(train, feature_cols)), tuple(feature_cols))
-
-
-def fit_boosting(train: DataFrame, feature_cols: Sequence[str], settings: BoostingSettings) -> FittedModel:
-    """Squared-error boosting whose first stage is the training mean of the log target.
-
-    MLlib fits each tree to the negative gradient of the squared error,
-    2 x residual, so the step size is half the learning rate to take steps of
-    ``learning_rate`` x residual. The mean is removed from the label before
-    fitting and added back to every prediction.
-    """
-    data = training_rows(train, feature_cols)
-    mean = data.agg(F.avg(LABEL)).first()[0] or 0.0
-    centered = data.withColumn(LABEL, F.col(LABEL) - F.lit(mean))
-    learner = GBTRegressor(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        lossType="squared",
-        maxIter=settings.rounds,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate / 2.0,
-        seed=settings.seed,
-        maxBins=settings.max_bins,
+        maxBins=bins,
         maxMemoryInMB=settings.max_memory_mb,
     )
-    return FittedModel(learner.fit(centered), tuple(feature_cols), offset=float(mean))
-
-
-# Heap to keep per concurrent fit: split statistics, broadcast trees and model copies.
-HEAP_PER_FIT_MB = 384
-
-
-def fit_slots(spark: SparkSession, wanted: int) -> int:
-    """How many fits may run at once: ``wanted``, capped by the driver's actual heap."""
-    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-    return max(1, min(wanted, int(heap_mb // HEAP_PER_FIT_MB)))
-
-
-_GATE_LOCK = threading.Lock()
-_GATE: list[threading.BoundedSemaphore] = []
-
-
-def _fit_gate(spark: SparkSession) -> threading.BoundedSemaphore:
-    """One process-wide limit on concurrent fits, however many pools submit them."""
-    with _GATE_LOCK:
-        if not _GATE:
-            _GATE.append(threading.BoundedSemaphore(fit_slots(spark, 8)))
-        return _GATE[0]
+    try:
+        return FittedModel(learner.fit(data), tuple(feature_cols))
+    finally:
+        data.unpersist()
 
 
 def run_parallel(tasks: Sequence[Callable[[], object]], workers: int) -> list:
@@ -164,12 +106,9 @@ class ModelSpec:
     boosting: BoostingSettings | None = None
 
     def fit(self, train: DataFrame) -> FittedModel:
-        with _fit_gate(train.sparkSession):
-            if self.kind == "forest":
-                return fit_forest(train, self.feature_cols, self.forest)
-            if self.kind == "boosting":
-                return fit_boosting(train, self.feature_cols, self.boosting)
-        raise ValueError(f"unknown model kind {self.kind!r}")
+        if self.kind != "forest":
+            raise ValueError(f"a {self.kind!r} model forecasts as it is fitted; see fit_and_forecast")
+        return fit_forest(train, self.feature_cols, self.forest)
 
 
 def monthly_model_specs(settings: ForecastSettings = ForecastSettings()) -> dict[str, ModelSpec]:
@@ -192,13 +131,20 @@ def fit_and_forecast(
     """Fit each spec on the years before ``test_year`` and forecast that year; fits run concurrently."""
     features = features.persist()
     train, test = _train_test(features, test_year)
-    fitted = run_parallel([lambda s=s: s.fit(train) for s in specs], fit_slots(features.sparkSession, workers))
-    models = {s.name: m for s, m in zip(specs, fitted)}
-    forecasts = None
-    for s in specs:
-        f = models[s.name].predict(test, s.name, period=period)
-        forecasts = f if forecasts is None else forecasts.unionByName(f)
-    return forecasts, models
+    forests, boosted = ([s for s in specs if (s.kind == "forest") == k] for k in (True, False))
+    fitted = run_parallel([lambda s=s: s.fit(train) for s in forests], workers)
+    parts = [m.predict(test, s.name, period=period) for s, m in zip(forests, fitted)]
+    if boosted:
+        rows = features.where(F.col("ano") <= test_year).withColumn("_asked", F.col("ano") == test_year)
+        parts.append(_grouped(rows, boosted, (), len(boosted)))
+    return reduce(DataFrame.unionByName, parts), {s.name: m for s, m in zip(forests, fitted)}
+
+
+def _grouped(rows: DataFrame, specs: Sequence[ModelSpec], keys: Sequence[str], groups: int) -> DataFrame:
+    """Forecasts of the rows marked ``_asked``, one fit for each model and value of ``keys``."""
+    each = rows.withColumn("modelo", F.explode(F.array(*[F.lit(s.name) for s in specs])))
+    learners = {s.name: s.boosting if s.kind == "boosting" else s.forest for s in specs}
+    return grouped_forecasts(each, (*keys, "modelo"), {s.name: s.feature_cols for s in specs}, learners, groups)
 
 
 def weekly_forest(settings: ForecastSettings = ForecastSettings()) -> ModelSpec:
@@ -228,10 +174,10 @@ def walk_forward(
 ) -> DataFrame:
     """One-step walk-forward: for each fold month, refit on all earlier rows and predict that month.
 
-    A month's prediction only sees rows strictly before it. The folds are
-    independent, so all (fold, model) fits are submitted concurrently.
+    A month's prediction only sees rows strictly before it. Each earlier row
+    is sent to every later fold, and each fold and model is fitted in its own
+    task.
     """
-    shared_dir(features.sparkSession)
     w = Window.partitionBy().orderBy("aniomes")
     numbered = features.withColumn("_i", F.row_number().over(w) - 1).persist()
     folds = [
@@ -240,22 +186,9 @@ def walk_forward(
             (F.col("ano") >= settings.walk_forward_start_year) & (F.col("_i") >= settings.walk_forward_min_train)
         ).select("_i").orderBy("_i").collect()
     ]
-
-    def one(i: int, spec: ModelSpec) -> DataFrame:
-        model = spec.fit(numbered.where(F.col("_i") < i))
-        # Materialise the fold's prediction so that the fitted forest can be freed at once.
-        return model.predict(numbered.where(F.col("_i") == i), spec.name).checkpoint(eager=True)
-
-    tasks = [lambda i=i, s=s: one(i, s) for s in specs for i in folds]
-    parts = run_parallel(tasks, fit_slots(features.sparkSession, settings.parallel_fits))
-    if not parts:
-        return features.sparkSession.createDataFrame(
-            [], "modelo string, aniomes int, casos_real bigint, casos_predicho double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    later = F.filter(F.array(*[F.lit(f) for f in folds]).cast("array<int>"), lambda f: f >= F.col("_i"))
+    rows = numbered.withColumn("_fold", F.explode(later)).withColumn("_asked", F.col("_i") == F.col("_fold"))
+    return _grouped(rows, specs, ("_fold",), len(folds) * len(specs)).drop("_fold")
 
 
 def forecast_by_key(
@@ -264,24 +197,7 @@ def forecast_by_key(
     eligible_keys: Sequence[str],
     spec: ModelSpec,
     test_year: int,
-    workers: int = 4,
 ) -> DataFrame:
-    """One model per eligible key, each fitted on its own rows; fits run concurrently."""
-    shared_dir(features.sparkSession)
-    features = features.persist()
-
-    def one(k: str) -> DataFrame:
-        rows = features.where(F.col(key) == k)
-        train, test = _train_test(rows, test_year)
-        # Materialise the key's forecasts so that its fitted model can be freed at once.
-        return spec.fit(train).predict(test, spec.name, keys=(key,)).checkpoint(eager=True)
-
-    parts = run_parallel([lambda k=k: one(k) for k in eligible_keys], fit_slots(features.sparkSession, workers))
-    if not parts:
-        return features.sparkSession.createDataFrame(
-            [], f"{key} string, modelo string, aniomes int, casos_real bigint, casos_predicho double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One model per eligible key, each fitted on its own rows in its own task."""
+    rows = features.where(F.col(key).isin(list(eligible_keys)) & (F.col("ano") <= test_year))
+    return _grouped(rows.withColumn("_asked", F.col("ano") == test_year), [spec], (key,), len(eligible_keys))

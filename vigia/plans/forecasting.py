@@ -182,8 +182,7 @@ def monthly_comparison_job(
 
     def regional_forests() -> DataFrame:
         keys = [r[0] for r in eligibility.where("elegible").select("departamento").orderBy("departamento").collect()]
-        return models.forecast_by_key(regional, "departamento", keys, regional_spec, settings.test_year,
-                                      settings.parallel_fits)
+        return models.forecast_by_key(regional, "departamento", keys, regional_spec, settings.test_year)
 
     (forecasts, comparison, fitted), wf, reg = models.run_parallel(
         [lambda: compare_models(spark, feats, settings), lambda: models.walk_forward(feats, wf_specs, settings),

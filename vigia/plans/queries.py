@@ -21,7 +21,7 @@ from vigia.operators import arima, channel, cleaning, covariates, evaluation, fe
 from vigia.plans import decision, etl, forecasting, refresh
 from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
-from vigia.sources.sinks import BASE_BATCH, FactStore, path_exists, read_fact, write_fact, write_report, write_table
+from vigia.sources.sinks import BASE_BATCH, FactStore, is_folder, path_exists, read_fact, write_fact, write_report, write_table
 from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
 from vigia.streaming import channel_alerts, delivery, weekly_counts
 
@@ -427,7 +427,7 @@ def regional_forests(spark: SparkSession, tables_dir: str) -> DataFrame:
     eligible = features.regional_model_eligibility(feats, weights)
     keys = [r["departamento"] for r in eligible.where("elegible").select("departamento").collect()]
     spec = models.ModelSpec("rf_regional", "forest", SETTINGS.regional_features, forest=SETTINGS.regional_forest)
-    forecasts = models.forecast_by_key(feats, "departamento", keys, spec, SETTINGS.test_year, SETTINGS.parallel_fits)
+    forecasts = models.forecast_by_key(feats, "departamento", keys, spec, SETTINGS.test_year)
     return evaluation.score(forecasts, ("departamento",))
 
 
@@ -457,23 +457,24 @@ def projection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # These queries keep state (tables, checkpoints); each run works in a fresh
 # folder below the session's shared folder and returns what it stored.
 
-def _stream_source(tables_dir: str, name: str) -> tuple[str, str]:
-    return tables_dir.rstrip("/"), f"{name}.parquet"
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, be it one file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir.rstrip("/"), f"{name}.parquet")
 
 
 def fact_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'fact_store_roundtrip')}/fact"
     fact = load_fact(spark, tables_dir)
     write_fact(fact, path)
-    write_fact(fact, path)  # a second run overwrites the first copy
     return read_fact(spark, path)
 
 
 def weekly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "weekly_counts_stream")
-    source = [_stream_source(tables_dir, NOTIFICATIONS)]
+    source = [_stream_source(spark, tables_dir, NOTIFICATIONS)]
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        weekly_counts.run_weekly_counts(spark, source, f"{run}/conteos", f"{run}/checkpoint", max_files_per_trigger=1)
+        weekly_counts.run_weekly_counts(spark, source, f"{run}/conteos", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/conteos").select(
         "departamento", F.col("ano").cast("int").alias("ano"), F.col("semana").cast("int").alias("semana"),
         "casos", "casos_graves",
@@ -482,19 +483,18 @@ def weekly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "channel_alert_stream")
-    sources = [_stream_source(tables_dir, NOTIFICATIONS), _stream_source(tables_dir, LATE_DELIVERY)]
+    sources = [_stream_source(spark, tables_dir, NOTIFICATIONS), _stream_source(spark, tables_dir, LATE_DELIVERY)]
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         channel_alerts.run_channel_alerts(
             spark, sources, f"{run}/semanal", f"{run}/zonas", f"{run}/alertas", f"{run}/checkpoint",
-            max_files_per_trigger=1,
         )
-    return spark.read.parquet(f"{run}/zonas")
+    return channel_alerts.latest_zones(spark, f"{run}/zonas")
 
 
 def channel_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weeks of the current year that entered the epidemic zone, with the streamed batch that flagged them."""
     run = run_dir(spark, "channel_alert_log")
-    sources = [_stream_source(tables_dir, NOTIFICATIONS), _stream_source(tables_dir, LATE_DELIVERY)]
+    sources = [_stream_source(spark, tables_dir, NOTIFICATIONS), _stream_source(spark, tables_dir, LATE_DELIVERY)]
     alerts = f"{run}/alertas"
     channel_alerts.run_channel_alerts(
         spark, sources, f"{run}/semanal", f"{run}/zonas", alerts, f"{run}/checkpoint", max_files_per_trigger=1

@@ -62,9 +62,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_fact(fact: DataFrame, path: str) -> str:
-    """Overwrite the stored fact, partitioned by year."""
-    return write_table(fact.select(*FACT_COLUMNS), path, partition_by=("ano",))
+    """Overwrite the stored fact, partitioned by year, in a few well-sized files per year."""
+    return write_table(fact.select(*FACT_COLUMNS).hint("rebalance", "ano"), path, partition_by=("ano",))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -94,14 +101,14 @@ class FactStore:
 
     def create(self, fact: DataFrame) -> None:
         """Write the base load, replacing the whole store."""
-        rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(BASE_BATCH))
+        rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(BASE_BATCH)).hint("rebalance", "ano")
         rows.write.mode("overwrite").partitionBy("ano", "lote").parquet(self.path)
 
     def append(self, fact: DataFrame, batch: str) -> None:
         """Add a delivery's cleaned rows as batch ``batch``, replacing any earlier copy of it."""
         if batch == BASE_BATCH:
             raise ValueError("the base batch is written by create()")
-        rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(batch))
+        rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(batch)).hint("rebalance", "ano")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

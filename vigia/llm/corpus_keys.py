@@ -30,12 +30,14 @@ def in_batches(docs: DataFrame, batch_bytes: int, **more: Column) -> tuple[DataF
     return docs.select("doc_id", "text", *(c.alias(n) for n, c in more.items()), batch.alias("batch")), count
 
 
-def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shards: int) -> DataFrame:
+def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shards: int, from_all: bool = False) -> DataFrame:
     """Answers to every batch: the corpus-wide totals of its keys, one row per shard.
 
     ``keys_of`` gives the keys of a batch; :func:`own_totals` puts the answers
     back in their order. Odd keys are marked: each row also has the number of
     odd keys with a total above zero in the shard, and the sum of their totals.
+    Shards without a key of a batch only answer it if ``from_all`` is set,
+    which a caller needs to sum these figures up over the corpus.
     """
     cuts = (np.arange(1, shards, dtype=object) * 2**64 // shards).astype(np.uint64)
 
@@ -43,10 +45,11 @@ def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shard
         keys, counts = keys_of(table)
         ends = np.concatenate(([0], np.searchsorted(keys, cuts), [len(keys)]))
         part = lambda values: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-        return pa.table({
+        asked = pa.table({
             "shard": pa.array(range(shards), pa.int32()), "batch": pa.array([key[0].as_py()] * shards, pa.int32()),
             "keys": pa.array(part(keys), pa.binary()), "counts": pa.array(part(counts.astype(np.uint32)), pa.binary()),
         })
+        return asked if from_all else asked.filter(pa.array(np.diff(ends) > 0))
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
@@ -68,4 +71,4 @@ def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shard
 def own_totals(answers: pa.Table) -> np.ndarray:
     """The totals of a batch's keys, in the order of the keys."""
     parts = answers.sort_by("shard")["totals"]
-    return np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in parts]).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in parts)]).astype(np.int64)

@@ -87,7 +87,7 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = 2000.0, batch_
             "train_tokens": np.full(table.num_rows, total), "base_score": per_text(np.log10(single)), "score": per_text(steps),
         })
 
-    answers = corpus_totals(batches, keys_of, count)
+    answers = corpus_totals(batches, keys_of, count, from_all=True)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)

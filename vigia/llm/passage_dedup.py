@@ -52,7 +52,7 @@ def _later(held: Stretches, length: int) -> np.ndarray:
     return later
 
 
-def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 12 << 20, most_per_anchor: int = 50_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 20, batch_bytes: int = 8 << 20, most_per_anchor: int = 50_000) -> DataFrame:
     """Remove the words of passages of ``length`` words that also start earlier in the corpus.
 
     Reads doc_id (an integer) and text. Earlier means a smaller doc_id, or the

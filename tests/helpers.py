@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("notificaciones", "notificaciones_tardias", "clima_mensual")
+TABLE_NAMES = ("notificaciones", "notificaciones_tardias", "notificaciones_entregas", "clima_mensual")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

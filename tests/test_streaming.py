@@ -84,22 +84,34 @@ def test_late_delivery_append_and_upsert_are_idempotent(spark, tables):
     work = tempfile.mkdtemp(prefix="vigia-delivery-")
     store = FactStore(spark, os.path.join(work, "fact"))
     store.create(load_fact(spark, tables))
-    counts, by_batch = os.path.join(work, "counts"), os.path.join(work, "counts_by_batch")
-    weekly_counts(store.read()).write.mode("overwrite").partitionBy("ano").parquet(counts)
-    delivery.write_batch_counts(store.read(), "base", by_batch)
+    counts = os.path.join(work, "counts")
+    delivery.write_batch_counts(store.read(), "base", counts)
     raw = load_raw(spark, tables, LATE_DELIVERY, optional=RAW_COLUMNS)
     for _ in range(2):
         valid = delivery.append_delivery(store, raw, "tardias", os.path.join(work, "quarantine"))
-        delivery.merge_delivery_counts(spark, valid, "tardias", counts, by_batch)
+        delivery.write_batch_counts(valid, "tardias", counts)
     both = load_fact(spark, tables).unionByName(load_fact(spark, tables, LATE_DELIVERY))
     assert _multiset(store.read()) == _multiset(both)
-    got = spark.read.parquet(counts).select("departamento", "ano", "semana", "casos", "casos_graves")
-    assert _multiset(got) == _multiset(weekly_counts(both))
+    assert _multiset(delivery.current_counts(spark, counts)) == _multiset(weekly_counts(both))
     quarantined = spark.read.parquet(os.path.join(work, "quarantine")).count()
     assert quarantined + load_fact(spark, tables, LATE_DELIVERY).count() == raw.count()
     assert kpi_record(store.read()).collect() == kpi_record(both).collect()
 
 
+def test_corrected_delivery_with_fewer_years_leaves_no_old_rows(spark, tables):
+    work = tempfile.mkdtemp(prefix="vigia-corrected-")
+    store, counts = FactStore(spark, os.path.join(work, "fact")), os.path.join(work, "counts")
+    base, late = load_fact(spark, tables), load_fact(spark, tables, LATE_DELIVERY)
+    store.create(base)
+    delivery.write_batch_counts(base, "base", counts)
+    for version in (late, late.where("ano = 2024")):
+        store.append(version, "tardias")
+        delivery.write_batch_counts(version, "tardias", counts)
+        both = base.unionByName(version)
+        assert _multiset(store.read()) == _multiset(both)
+        assert _multiset(delivery.current_counts(spark, counts)) == _multiset(weekly_counts(both))
+
+
 def test_store_refuses_to_overwrite_base_by_append(spark, tables):
     store = FactStore(spark, os.path.join(tempfile.mkdtemp(prefix="vigia-fact-"), "fact"))
     with pytest.raises(ValueError):

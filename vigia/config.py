@@ -56,10 +56,11 @@ class PrioritySettings:
 
 @dataclass(frozen=True)
 class ClimateSettings:
-    """How many of the regions with most cases carry the national climate."""
+    """Which regions carry the national climate: those named, or else the ``n_regions`` with most cases."""
 
     n_regions: int = 5
     cutoff_year: int | None = None
+    regions: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

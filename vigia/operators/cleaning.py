@@ -8,6 +8,8 @@ at scan speed and partitions exactly like the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def valid_period(raw_year, raw_week, rules: PeriodRules = PeriodRules()):
     return F.coalesce(_valid_year(ano, rules) & _valid_week(semana, rules), F.lit(False))
 
 
-def build_fact(raw: DataFrame, rules: PeriodRules = PeriodRules()) -> DataFrame:
-    """Case fact from raw text notifications (15 typed columns, ``casos`` = 1)."""
+def build_fact(raw: DataFrame, rules: PeriodRules = PeriodRules(), keep: Sequence[str] = ()) -> DataFrame:
+    """Case fact from raw text notifications (15 typed columns, ``casos`` = 1), after the raw columns of ``keep``."""
     parsed = raw.select(
         "*",
         lenient_int("ano").alias("_ano"),
@@ -69,6 +71,7 @@ def build_fact(raw: DataFrame, rules: PeriodRules = PeriodRules()) -> DataFrame:
     severity = classify(normalize_text("enfermedad"), SEVERITY_RULES, SEVERITY_DEFAULT)
     age_years = age_in_years(lenient_int("edad"), normalize_text("tipo_edad"))
     staged = parsed.select(
+        *keep,
         week_key("_ano", "_semana").alias("id_tiempo"),
         F.col("_ano").alias("ano"),
         F.col("_semana").alias("semana"),
@@ -83,7 +86,7 @@ def build_fact(raw: DataFrame, rules: PeriodRules = PeriodRules()) -> DataFrame:
         age_years.alias("edad_anios"),
     )
     return staged.select(
-        "id_tiempo", "ano", "semana", "departamento", "provincia", "distrito", "ubigeo", "diresa",
+        *keep, "id_tiempo", "ano", "semana", "departamento", "provincia", "distrito", "ubigeo", "diresa",
         "severidad", "diagnostic",
         severe_flag("severidad").alias("es_grave"),
         "sexo", "edad_anios",
@@ -119,8 +122,8 @@ _INT = "TRY_CAST(NULLIF(regexp_extract(trim({c}, ' '), '^([+-]?[0-9]+)([.][0-9]*
 ALL_DELIVERIES = "(SELECT * FROM notificaciones UNION ALL BY NAME SELECT * FROM notificaciones_tardias)"
 
 
-def fact_cte(source: str = "notificaciones") -> str:
-    """CTEs ``parsed``, ``staged`` and ``fact`` over raw rows of ``source``."""
+def fact_cte(source: str = "notificaciones", keep: str = "") -> str:
+    """CTEs ``parsed``, ``staged`` and ``fact`` over raw rows of ``source``; ``keep`` lists further columns of it."""
     return f"""
 parsed AS (
   SELECT *,
@@ -132,7 +135,7 @@ parsed AS (
   FROM {source}
 ),
 staged AS (
-  SELECT
+  SELECT {keep}
     CAST(ano_i AS VARCHAR) || '-W' || lpad(CAST(semana_i AS VARCHAR), 2, '0') AS id_tiempo,
     ano_i AS ano, semana_i AS semana,
     upper(trim(departamento, ' ')) AS departamento,
@@ -153,7 +156,7 @@ staged AS (
   WHERE ano_i BETWEEN 2000 AND 2024 AND semana_i BETWEEN 1 AND 53
 ),
 fact AS (
-  SELECT id_tiempo, ano, semana, departamento, provincia, distrito, ubigeo, diresa, severidad,
+  SELECT {keep}id_tiempo, ano, semana, departamento, provincia, distrito, ubigeo, diresa, severidad,
     diagnostic, CASE WHEN severidad = 'Grave' THEN 1 ELSE 0 END AS es_grave, sexo, edad_anios,
     CASE WHEN edad_anios IS NULL THEN 'Sin dato'
          WHEN edad_anios < 5 THEN '0-4' WHEN edad_anios < 12 THEN '5-11'

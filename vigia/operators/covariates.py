@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings
+from vigia.operators.cleaning import FACT_CTE
 from vigia.operators.series import MONTH_CTE, region_month_cells
 
 MEASURES = ("t2m", "rh2m", "prec")
@@ -22,7 +23,7 @@ def climate_region_month(panel: DataFrame) -> DataFrame:
 
 
 def climate_weights(fact: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:
-    """The ``n_regions`` regions with most cases (ties by name) and their share of those cases.
+    """The selected regions and their share of the cases of all selected regions.
 
     With ``cutoff_year`` set, both the choice and the counts use only years up
     to it, so a test year never leaks into the training features.
@@ -33,15 +34,36 @@ def climate_weights(fact: DataFrame, settings: ClimateSettings = ClimateSettings
     return top_region_weights(rows.groupBy("departamento").agg(F.sum("casos").cast("bigint").alias("casos")), settings)
 
 
+class UnknownRegionsError(ValueError):
+    """Regions were named that lack cases or climate."""
+
+
+def region_names(settings: ClimateSettings) -> list[str]:
+    """The named regions as the fact spells them, each once."""
+    return sorted({name.strip(" ").upper() for name in settings.regions})
+
+
+def require_regions(fact: DataFrame, panel: DataFrame, settings: ClimateSettings) -> None:
+    """Raise if a named region has no cases or no climate; the names bound what is collected."""
+    names = region_names(settings)
+    for rows, what in ((fact, "cases"), (panel, "climate")) if names else ():
+        known = {r[0] for r in rows.where(F.col("departamento").isin(names)).select("departamento").distinct().collect()}
+        if lacking := [name for name in names if name not in known]:
+            raise UnknownRegionsError(f"no {what} for region(s): {', '.join(lacking)}")
+
+
 def top_region_weights(by_region: DataFrame, settings: ClimateSettings = ClimateSettings()) -> DataFrame:
-    """Weights of the regions with most cases from a (departamento, casos) table.
+    """Weights of the named regions, or of those with most cases, from a (departamento, casos) table.
 
     A NULL region sorts last and is dropped after the limit, so the choice is
     among named regions; filtering after the limit keeps this table's plan
     identical to other uses of the same aggregate, letting Spark reuse it.
     """
     ranked = by_region.orderBy(F.col("departamento").isNull(), F.desc("casos"), F.asc("departamento"))
-    top = ranked.limit(settings.n_regions).where(F.col("departamento").isNotNull())
+    if settings.regions:
+        top = by_region.where(F.col("departamento").isin(region_names(settings)))
+    else:
+        top = ranked.limit(settings.n_regions).where(F.col("departamento").isNotNull())
     everything = Window.partitionBy()
     return top.select(
         "departamento", "casos", (F.col("casos") / F.sum("casos").over(everything)).alias("peso")
@@ -134,3 +156,15 @@ WEIGHTED_NATIONAL_CLIMATE_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM wnc"
 NATIONAL_MONTHLY_CLIMATE_JOIN_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM nmj"
 
 REGIONAL_MONTHLY_CLIMATE_JOIN_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM rmj"
+
+# The first five regions by name that have both cases and climate, weighted by their cases.
+NAMED_CLIMATE_SQL = f"""
+WITH {FACT_CTE},
+elegidas AS (SELECT departamento FROM fact INTERSECT SELECT departamento FROM clima_mensual ORDER BY departamento LIMIT 5),
+pesos AS (SELECT departamento, count(*) / sum(count(*)) OVER () AS peso FROM fact
+          WHERE departamento IN (SELECT departamento FROM elegidas) GROUP BY departamento),
+valores AS (SELECT departamento, aniomes, avg(t2m) AS t2m, avg(rh2m) AS rh2m, avg(prec) AS prec
+            FROM clima_mensual GROUP BY departamento, aniomes)
+SELECT aniomes, {", ".join(f"CASE WHEN count({m}) = (SELECT count(*) FROM pesos) THEN sum(peso * {m}) END AS {m}" for m in MEASURES)}
+FROM valores JOIN pesos USING (departamento) GROUP BY aniomes
+"""

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,6 +53,16 @@ class FittedModel:
             unlog("prediction").alias("casos_predicho"),
         )
 
+    def save(self, path: str) -> None:
+        """Store the model with the names of its features."""
+        assembler = VectorAssembler(inputCols=list(self.feature_cols), outputCol=FEATURES, handleInvalid="error")
+        PipelineModel([assembler, self.model]).save(path)
+
+    @classmethod
+    def load(cls, path: str) -> FittedModel:
+        assembler, model = PipelineModel.load(path).stages
+        return cls(model, tuple(assembler.getInputCols()))
+
     def importances(self, spark: SparkSession, digits: int) -> DataFrame:
         values = self.model.featureImportances.toArray().tolist()
         rows = [(f, round(float(v), digits)) for f, v in zip(self.feature_cols, values)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vigia.config import ClimateSettings, ForecastSettings
 from vigia.operators import arima, evaluation, features, models
 from vigia.operators.aggregates import weekly_series
-from vigia.operators.covariates import climate_weights, national_monthly_climate_join, regional_monthly_climate_join
+from vigia.operators.covariates import climate_weights, national_monthly_climate_join, regional_monthly_climate_join, require_regions
 from vigia.sources.sinks import write_report, write_table
 
 COMPARED_MODELS = (
@@ -165,6 +165,7 @@ def monthly_comparison_job(
     metrics report (comparison, walk-forward, regions, climate importances).
     Returns the stored comparison table.
     """
+    require_regions(fact, panel, climate)
     feats_path = write_table(
         features.monthly_feature_table(national_monthly_climate_join(fact, panel, climate), settings),
         f"{out_dir}/ml2_features_mensuales", order_by=["aniomes"], single_file=True,

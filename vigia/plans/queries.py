@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings, ForecastSettings
 from vigia.operators import aggregates as agg
-from vigia.operators import arima, channel, cleaning, covariates, evaluation, features, models, priority, projection, series
+from vigia.operators import (
+    arima, channel, cleaning, covariates, deliveries, districts, evaluation, features, models, priority, projection, series,
+)
+from vigia.operators.deliveries import SENDING_COLUMNS
 from vigia.plans import decision, etl, forecasting, refresh
 from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
 from vigia.sources.sinks import BASE_BATCH, FactStore, is_folder, path_exists, read_fact, write_fact, write_report, write_table
-from vigia.sources.tables import CLIMATE, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
-from vigia.streaming import channel_alerts, delivery, weekly_counts
+from vigia.sources.tables import CLIMATE, DELIVERIES, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
+from vigia.streaming import channel_alerts, delivery, history, weekly_counts
 
 
 # -- loading and cleaning ----------------------------------------------------------------
@@ -199,6 +202,17 @@ def weighted_national_climate(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def named_climate_regions(spark: SparkSession, tables_dir: str, regions: tuple[str, ...] = ()) -> DataFrame:
+    """National climate weighted over the named regions, or the first five by name that have cases and climate."""
+    fact, panel = weekly_cube(spark, tables_dir), load_climate(spark, tables_dir)
+    if not regions:
+        both = panel.select("departamento").intersect(fact.select("departamento")).where("departamento IS NOT NULL")
+        regions = tuple(r[0] for r in both.orderBy("departamento").limit(5).collect())
+    chosen = ClimateSettings(regions=regions)
+    covariates.require_regions(fact, panel, chosen)
+    return covariates.weighted_national_climate(covariates.climate_region_month(panel), covariates.climate_weights(fact, chosen))
+
+
 def national_monthly_climate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return covariates.national_monthly_climate_join(weekly_cube(spark, tables_dir), load_climate(spark, tables_dir))
 
@@ -348,6 +362,18 @@ def weekly_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame
     return model.importances(spark, 4)
 
 
+def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly forecasts after a late delivery, by a saved copy of the forest fitted before it."""
+    path, spec = f"{run_dir(spark, 'stored_model_scoring')}/modelo", models.weekly_forest(SETTINGS)
+    cases = weekly_cube(spark, tables_dir)
+    train, _ = features.time_split(features.weekly_lag_features(agg.weekly_series(cases), SETTINGS), SETTINGS.test_year)
+    spec.fit(train).save(path)
+    delivered = cases.unionByName(weekly_cube(spark, tables_dir, LATE_DELIVERY))
+    _, rows = features.time_split(features.weekly_lag_features(agg.weekly_series(delivered), SETTINGS), SETTINGS.test_year)
+    scored = models.FittedModel.load(path).predict(rows, spec.name, keys=("ano", "semana"), period="t")
+    return scored.select("ano", "semana", "casos_real", "casos_predicho")
+
+
 def weekly_random_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = weekly_features(spark, tables_dir)
     train, test, forecasts = models.random_holdout(
@@ -507,33 +533,52 @@ def channel_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _store_with_delivery(spark: SparkSession, tables_dir: str, job: str):
-    run = run_dir(spark, job)
+def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_dir(spark, "fact_incremental_append")
     store = FactStore(spark, f"{run}/fact")
     store.create(load_fact(spark, tables_dir))
     delivery_raw = load_raw(spark, tables_dir, LATE_DELIVERY, optional=RAW_COLUMNS)
-    return run, store, delivery_raw
-
-
-def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "fact_incremental_append")
     for _ in range(2):  # a restart re-applies the same delivery; its batch is replaced, not doubled
         delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
     return store.read()
 
 
 def late_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run, store, delivery_raw = _store_with_delivery(spark, tables_dir, "late_delivery_upsert")
-    counts, by_batch = f"{run}/conteos", f"{run}/conteos_por_lote"
-    delivery.write_batch_counts(store.read(), BASE_BATCH, by_batch)
-    base_counts = spark.read.parquet(by_batch).where(F.col("lote") == BASE_BATCH).drop("lote")
-    base_counts.write.mode("overwrite").partitionBy("ano").parquet(counts)
+    counts = f"{run_dir(spark, 'late_delivery_upsert')}/conteos"
+    delivery.write_batch_counts(load_fact(spark, tables_dir), BASE_BATCH, counts)
     for _ in range(2):  # applying the same delivery twice gives the same table
-        valid = delivery.append_delivery(store, delivery_raw, LATE_DELIVERY, f"{run}/cuarentena")
-        delivery.merge_delivery_counts(spark, valid, LATE_DELIVERY, counts, by_batch)
-    return spark.read.parquet(counts).select(
-        "departamento", F.col("ano").cast("int").alias("ano"), "semana", "casos", "casos_graves"
-    )
+        delivery.write_batch_counts(load_fact(spark, tables_dir, LATE_DELIVERY), LATE_DELIVERY, counts)
+    return delivery.current_counts(spark, counts)
+
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated deliveries with all columns of an export and the ids of each sending."""
+    return spark.read.parquet(table_path(tables_dir, DELIVERIES)).select(*SENDING_COLUMNS, *RAW_COLUMNS)
+
+
+def delivery_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every notification once, in its latest usable version, from all dated deliveries."""
+    return history.merge_deliveries(spark, _deliveries(spark, tables_dir), run_dir(spark, "delivery_history_merge"))
+
+
+def delivery_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows with an unusable year or week, stored by delivery beside the counts of each delivery."""
+    return history.set_aside(spark, _deliveries(spark, tables_dir), run_dir(spark, "delivery_quarantine_report"))
+
+
+def reporting_delay_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases that each week will reach once its late notifications have arrived."""
+    return deliveries.nowcast(deliveries.current_cases(deliveries.usable_sendings(_deliveries(spark, tables_dir))))
+
+
+def district_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per district code, written as a table after checking that it loses or doubles no case."""
+    shared_dir(spark)
+    geography = districts.geography_cases(load_fact(spark, tables_dir)).checkpoint(eager=True)
+    path = write_table(districts.district_master(geography), f"{run_dir(spark, 'district_master')}/dim_distrito")
+    master = spark.read.parquet(path)
+    districts.check_every_case_once(geography, master)
+    return master
 
 
 def kpi_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

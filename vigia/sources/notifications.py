@@ -55,7 +55,7 @@ def _open(spark: SparkSession, path: str, fmt: str, sep: str, encoding: str) ->
     if fmt == "csv":
         return (
             spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-            .option("inferSchema", False).csv(path)
+            .option("inferSchema", False).option("multiLine", True).option("escape", '"').csv(path)
         )
     raise ValueError(f"unsupported format {fmt!r}")
 
@@ -73,7 +73,9 @@ def read_cases(
 
     ``columns`` must all be present; ``optional`` ones are kept when the
     export has them. With optional columns the export's column order is
-    kept. Columns not asked for are never read from a columnar file.
+    kept. Columns not asked for are never read from a columnar file. Quoted
+    CSV values may hold line breaks, so one task reads a whole CSV file:
+    deliver a large export as many files.
     """
     raw = _open(spark, path, fmt, sep, encoding)
     require_columns(raw, columns, path)

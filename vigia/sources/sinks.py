@@ -87,12 +87,12 @@ def _fact_types() -> list[tuple[str, str]]:
 
 
 class FactStore:
-    """The case fact stored by year and by delivery batch: ``ano=YYYY/lote=NAME/``.
+    """The case fact stored by delivery batch and by year: ``lote=NAME/ano=YYYY/``.
 
     The base load is batch ``base``; every later delivery is its own batch.
-    Appending a delivery overwrites exactly that batch's partitions (dynamic
-    partition overwrite), so re-running an append after a stop, or applying
-    the same delivery twice, leaves one copy of its rows.
+    Appending a delivery replaces that batch's folder whole, so re-running an
+    append after a stop, or applying a delivery again, corrected or not,
+    leaves one copy of its rows and no year of an earlier version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -102,19 +102,13 @@ class FactStore:
     def create(self, fact: DataFrame) -> None:
         """Write the base load, replacing the whole store."""
         rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(BASE_BATCH)).hint("rebalance", "ano")
-        rows.write.mode("overwrite").partitionBy("ano", "lote").parquet(self.path)
+        rows.write.mode("overwrite").partitionBy("lote", "ano").parquet(self.path)
 
     def append(self, fact: DataFrame, batch: str) -> None:
         """Add a delivery's cleaned rows as batch ``batch``, replacing any earlier copy of it."""
         if batch == BASE_BATCH:
             raise ValueError("the base batch is written by create()")
-        rows = fact.select(*FACT_COLUMNS).withColumn("lote", F.lit(batch)).hint("rebalance", "ano")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ano", "lote")
-            .parquet(self.path)
-        )
+        write_fact(fact, f"{self.path}/lote={batch}")
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The stored fact; a year filter prunes partitions before any file is opened."""

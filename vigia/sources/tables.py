@@ -10,6 +10,7 @@ from vigia.sources.notifications import REQUIRED_COLUMNS, read_cases, read_covar
 
 NOTIFICATIONS = "notificaciones"
 LATE_DELIVERY = "notificaciones_tardias"
+DELIVERIES = "notificaciones_entregas"
 CLIMATE = "clima_mensual"
 
 

@@ -2,13 +2,12 @@
 
 A delivery is cleaned by exactly the rules of the fact. Its rows with an
 unusable year or week go to a quarantine table; its valid rows become a new
-batch of the fact store. Weekly counts are also kept per batch in a small
-side table (keys x batches, never the cases): a delivery writes its own
-batch's counts, and the totals of the (region, year, week) keys it touches
-are re-summed from that table and upserted. No delivery rescans the stored
-cases. Every step replaces what an earlier attempt of the same delivery
-wrote, so a restart after a stop, or applying the same delivery twice,
-leaves the same tables.
+batch of the fact store. Weekly counts are kept per batch in a small table
+(keys x batches, never the cases) and summed when they are read, so a
+delivery writes only the keys that it holds and rescans no stored case.
+Every step replaces what an earlier attempt of the same delivery wrote, so a
+restart after a stop, the same delivery applied twice, or a corrected one
+with fewer weeks leaves the right tables.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from vigia.config import PeriodRules
 from vigia.operators.cleaning import build_fact, quarantine
 from vigia.sources.notifications import REQUIRED_COLUMNS
 from vigia.sources.sinks import FactStore
-from vigia.streaming.merge import null_safe_join, upsert
 from vigia.streaming.weekly_counts import COUNT_KEYS, weekly_counts
 
 
@@ -52,32 +50,14 @@ def append_delivery(
 
 
 def write_batch_counts(
-    fact: DataFrame, batch: str, batch_counts_path: str, keys: Sequence[str] = COUNT_KEYS
+    fact: DataFrame, batch: str, counts_path: str, keys: Sequence[str] = COUNT_KEYS
 ) -> None:
-    """Store one batch's weekly counts as partition ``lote=batch``, replacing any earlier copy."""
-    (
-        weekly_counts(fact, keys)
-        .withColumn("lote", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("lote")
-        .parquet(batch_counts_path)
-    )
+    """Store one batch's weekly counts in its folder ``lote=batch``, replacing any earlier version of it."""
+    weekly_counts(fact, keys).write.mode("overwrite").parquet(f"{counts_path}/lote={batch}")
 
 
-def merge_delivery_counts(
-    spark: SparkSession,
-    delivery_fact: DataFrame,
-    batch: str,
-    counts_path: str,
-    batch_counts_path: str,
-    keys: Sequence[str] = COUNT_KEYS,
-) -> None:
-    """Record the delivery's own counts, then upsert the new totals of the keys it touches."""
-    write_batch_counts(delivery_fact, batch, batch_counts_path, keys)
-    touched = spark.read.parquet(batch_counts_path).where(F.col("lote") == batch).select(*keys)
-    per_batch = null_safe_join(spark.read.parquet(batch_counts_path), touched, keys, "left_semi")
-    totals = per_batch.groupBy(*keys).agg(
+def current_counts(spark: SparkSession, counts_path: str, keys: Sequence[str] = COUNT_KEYS) -> DataFrame:
+    """The weekly counts over all batches."""
+    return spark.read.parquet(counts_path).groupBy(*keys).agg(
         F.sum("casos").cast("bigint").alias("casos"), F.sum("casos_graves").cast("bigint").alias("casos_graves")
     )
-    upsert(spark, totals, counts_path, keys)

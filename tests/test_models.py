@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
-from vigia.operators import arima, evaluation, models, trees
+from vigia.operators import arima, evaluation, models, series, trees
 from vigia.operators.features import monthly_base_features
 from vigia.operators.projection import project, projection_summary
+from vigia.plans import queries
 
 
 def _simulate_sarima(n, phi, theta, sphi, beta=(), seed=7):
@@ -185,3 +186,20 @@ def test_projection_runs_many_series_at_once(spark, planted):
     )
     projected = project(two, model, 3, SMALL.monthly_lags, keys=("k",))
     assert projected.groupBy("k").count().orderBy("k").collect() == [("A", 3), ("B", 3)]
+
+
+def test_seasonal_arima_and_projection_follow_the_observed_calendar(spark, tables):
+    observed = sorted(r.aniomes for r in queries.monthly_series_national(spark, tables).collect())
+    forecast = queries.sarima_forecast(spark, tables).collect()
+    assert sorted(r.aniomes for r in forecast) == [m for m in range(202401, 202413) if m <= observed[-1]]
+    assert all(r.casos_predicho is not None and r.error is None for r in forecast)
+    projected = queries.monthly_projection(spark, tables).orderBy("aniomes").collect()
+    year, month = divmod(observed[-1], 100)
+    ahead = [year * 12 + month + i for i in range(12)]
+    assert [r.aniomes for r in projected] == [m // 12 * 100 + m % 12 + 1 for m in ahead]
+
+
+def test_complete_calendar_fills_months_without_cases(spark):
+    rows = [("A", 2020, 1, 3), ("A", 2020, 15, 2)]  # made up: January and April
+    fact = spark.createDataFrame(rows, "departamento string, ano int, semana int, casos long")
+    assert {tuple(r) for r in series.gap_filled_monthly_national(fact).collect()} == {(202001, 3), (202002, 0), (202003, 0), (202004, 2)}

@@ -94,6 +94,13 @@ def fill_months(
     return grid.unionByName(observed).groupBy(*keys, "aniomes").agg(F.sum(value).alias(value))
 
 
+def gap_filled_monthly_national(fact: DataFrame) -> DataFrame:
+    """National cases of every calendar month from the first to the last with cases; 0 where there are none."""
+    monthly = monthly_series(fact)
+    span = monthly.agg(F.min("aniomes").alias("_first"), F.max("aniomes").alias("_last"))
+    return fill_months(monthly, span, F.col("_first"), F.col("_last"), ())
+
+
 def region_month_cells(fact: DataFrame) -> DataFrame:
     """Cases per (departamento, aniomes), NULL region included: the shared base of monthly work.
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings, ForecastSettings
+from vigia.functions.calendar import year_of
 from vigia.operators import arima, evaluation, features, models
 from vigia.operators.aggregates import weekly_series
 from vigia.operators.covariates import climate_weights, national_monthly_climate_join, regional_monthly_climate_join, require_regions
+from vigia.operators.series import gap_filled_monthly_national
 from vigia.sources.sinks import write_report, write_table
 
 COMPARED_MODELS = (
@@ -120,9 +122,12 @@ def weekly_forecast_job(
 def compare_models(
     spark: SparkSession,
     feats: DataFrame,
+    national: DataFrame,
     settings: ForecastSettings = ForecastSettings(),
 ) -> tuple[DataFrame, DataFrame, dict[str, models.FittedModel]]:
-    """Forecast the test year with the eight compared models.
+    """Forecast the test year with the eight compared models, all scored on the months of ``feats``.
+
+    ``national`` is the series on a complete calendar, for the seasonal ARIMA without climate.
 
     Returns all forecasts (with an ``error`` column, NULL except for failed
     fits), the comparison table (one row per model, NULL metrics and an
@@ -133,7 +138,8 @@ def compare_models(
     naive = evaluation.naive_forecasts(feats, settings.test_year)
     no_error = F.lit(None).cast("string").alias("error")
     point = naive.unionByName(trees).select("*", no_error)
-    sarima = arima.national_arima(feats, settings.test_year, "sarima")
+    sarima = arima.national_arima(national.withColumn("ano", year_of("aniomes")), settings.test_year, "sarima")
+    sarima = sarima.join(feats.select("aniomes"), "aniomes", "left_semi").select(*sarima.columns)
     sarimax = arima.national_arima(feats, settings.test_year, "sarimax", settings.exogenous_features)
     forecasts = point.unionByName(sarima).unionByName(sarimax)
     scores = evaluation.score(forecasts, ("modelo",))
@@ -186,7 +192,7 @@ def monthly_comparison_job(
         return models.forecast_by_key(regional, "departamento", keys, regional_spec, settings.test_year)
 
     (forecasts, comparison, fitted), wf, reg = models.run_parallel(
-        [lambda: compare_models(spark, feats, settings), lambda: models.walk_forward(feats, wf_specs, settings),
+        [lambda: compare_models(spark, feats, gap_filled_monthly_national(fact), settings), lambda: models.walk_forward(feats, wf_specs, settings),
          regional_forests],
         3,
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings, ForecastSettings
+from vigia.functions.calendar import year_of
 from vigia.operators import aggregates as agg
 from vigia.operators import (
     arima, channel, cleaning, covariates, deliveries, districts, evaluation, features, models, priority, projection, series,
@@ -422,7 +423,8 @@ def national_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arima.national_arima(monthly_features(spark, tables_dir), SETTINGS.test_year, "sarima")
+    filled = series.gap_filled_monthly_national(weekly_cube(spark, tables_dir))
+    return arima.national_arima(filled.withColumn("ano", year_of("aniomes")), SETTINGS.test_year, "sarima")
 
 
 def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -603,7 +605,8 @@ def monthly_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decision_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decision.decision_layer_job(spark, load_fact(spark, tables_dir), run_dir(spark, "decision_layer_job"))
+    out = run_dir(spark, "decision_layer_job")
+    return decision.decision_layer_job(spark, load_fact(spark, tables_dir), out, load_climate(spark, tables_dir))
 
 
 def decision_report(spark: SparkSession, tables_dir: str) -> DataFrame:

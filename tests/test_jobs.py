@@ -75,7 +75,7 @@ def test_forecast_jobs_write_predictions_and_reports(spark, tables):
 def test_decision_layer_job_bundles_the_report(spark, tables):
     out = tempfile.mkdtemp(prefix="vigia-dec-")
     report = decision_layer_job(spark, load_fact(spark, tables), out, settings=LIGHT).first()
-    assert len(report["canal_endemico"]) == 52
+    assert len(report["canal"]) == 52
     assert len(report["proyeccion"]) == 12
     assert report["proy_total"] == sum(p["casos_proyectados"] for p in report["proyeccion"])
     assert [p["rango"] for p in report["prioridad"]] == list(range(1, len(report["prioridad"]) + 1))

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from vigia.llm.repeats import Passages, Stretches, bytes_of, covered_units, passage_places, repeated_passages
 from vigia.llm.words import run_hashes, text_bytes
 
+#: Runs of this many bytes seldom recur by chance, so few strings that occur once are sent to a shard.
+ANCHOR_BYTES = 64
+
 
 @dataclass
 class IndexFamily:
@@ -73,7 +76,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batch_bytes: int =
     n_spans (runs of removed bytes) and kept, the remaining bytes, which may
     begin or end within a character.
     """
-    search = Passages(bytes_of, length, 16, most_per_anchor)
+    search = Passages(bytes_of, length, min(ANCHOR_BYTES, length), most_per_anchor)
 
     def repeated_here(rank: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.bincount(rank, minlength=len(at))[rank] > 1

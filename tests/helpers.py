@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB reference SQL over the same tables, and light model settings."""
 
 from __future__ import annotations
 
@@ -8,8 +8,20 @@ from collections import Counter
 
 import duckdb
 
+from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
+
 TABLE_NAMES = ("notificaciones", "notificaciones_tardias", "notificaciones_entregas", "clima_mensual")
 
+# Small models: quick to fit, through the same code as the full ones.
+LIGHT = ForecastSettings(
+    weekly_forest=ForestSettings(trees=10, depth=4),
+    monthly_forest=ForestSettings(trees=10, depth=4, subset_strategy="all"),
+    monthly_boosting=BoostingSettings(rounds=5, depth=2),
+    walk_forward_forest=ForestSettings(trees=5, depth=3, subset_strategy="all"),
+    walk_forward_start_year=2024,
+    regional_forest=ForestSettings(trees=5, depth=3, subset_strategy="all"),
+)
+
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigia.operators.channel import endemic_channel, zone
 from vigia.operators.evaluation import naive_forecasts, score
 from vigia.operators.features import monthly_base_features
-from vigia.operators.priority import prioritize, risk_score
+from vigia.operators.priority import prioritize, region_indicators, risk_score
 
 # (region, current-year cases, previous-year cases, all-time cases, all-time severe cases)
 REGIONS = [
@@ -31,16 +31,12 @@ EXPECTED = {
 
 
 def _indicators(spark, rows):
-    df = spark.createDataFrame(rows, "departamento string, casos_2024 bigint, casos_2023 bigint, casos_total bigint, "
-                                     "graves_total bigint")
-    trend = (
-        F.when(F.col("casos_2023") > 0, F.bround(F.col("casos_2024") / F.col("casos_2023"), 1))
-        .when(F.col("casos_2024") > 0, F.lit(2.0)).otherwise(F.lit(0.0))
-    )
-    return df.withColumns({
-        "severidad_pct": F.bround(F.col("graves_total") * 100.0 / F.col("casos_total"), 1),
-        "tendencia": trend,
-    })
+    """Indicators of regions whose cases lie in 2024, in 2023 and, for the rest with all severe ones, in 2010."""
+    cells = [
+        cell for name, current, previous, total, severe in rows
+        for cell in ((name, 2024, current, 0), (name, 2023, previous, 0), (name, 2010, total - current - previous, severe))
+    ]
+    return region_indicators(spark.createDataFrame(cells, "departamento string, ano int, casos bigint, es_grave bigint"))
 
 
 def test_priority_reproduces_known_scores(spark):

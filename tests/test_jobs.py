@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
+from tests.helpers import LIGHT
 from vigia.operators.aggregates import kpi_record
 from vigia.plans.decision import decision_layer_job
 from vigia.plans.etl import surveillance_etl
@@ -15,16 +15,6 @@ from vigia.plans.refresh import PENDING, RAN, SKIPPED, STAGES, surveillance_refr
 from vigia.sources.notifications import MissingColumnsError
 from vigia.sources.tables import load_climate, load_fact, table_path
 
-LIGHT = ForecastSettings(
-    weekly_forest=ForestSettings(trees=10, depth=4),
-    monthly_forest=ForestSettings(trees=10, depth=4, subset_strategy="all"),
-    monthly_boosting=BoostingSettings(rounds=5, depth=2),
-    walk_forward_forest=ForestSettings(trees=5, depth=3, subset_strategy="all"),
-    walk_forward_start_year=2024,
-    regional_forest=ForestSettings(trees=5, depth=3, subset_strategy="all"),
-)
-
-
 def _json(folder):
     part = [p for p in os.listdir(folder) if p.endswith(".json")][0]
     with open(os.path.join(folder, part), encoding="utf-8") as f:

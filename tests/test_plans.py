@@ -40,7 +40,7 @@ def test_aggregates_combine_map_side(spark, tables):
 
 @pytest.mark.parametrize(
     "name",
-    ["district_endemic_channels", "regional_endemic_channels", "channel_zones", "kpi_record", "region_priority",
+    ["district_endemic_channels", "regional_endemic_channels", "channel_zones", "kpi_record", "region_indicators",
      "district_priority", "region_risk_score"],
 )
 def test_one_scan_of_the_cases(spark, tables, name):
@@ -53,3 +53,8 @@ def test_one_scan_of_the_cases(spark, tables, name):
 def test_arima_runs_as_grouped_pandas(spark, tables):
     plan = _plan(q.per_region_sarima(spark, tables))
     assert "FlatMapGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("name", ["kpi_report", "dashboard_kpis", "region_priority"])
+def test_written_results_are_not_computed_again(spark, tables, name):
+    assert "Scan parquet" not in _formatted(getattr(q, name)(spark, tables))

@@ -122,12 +122,20 @@ SHARED_SETS = {
 _SHARED_COLUMNS = tuple(dict.fromkeys(c for cols in SHARED_SETS.values() for c in cols))
 
 
+def published_cells(fact: DataFrame) -> DataFrame:
+    """Cases and severe cases per combination of all published keys: the fact reduced once for every output.
+
+    It accepts the place of the fact in :func:`shared_aggregates`,
+    :func:`weekly_cube` and :func:`kpi_record`.
+    """
+    return fact.groupBy(*_SHARED_COLUMNS).agg(case_count().alias("casos"), severe_count().alias("es_grave"))
+
+
 def shared_aggregates(fact: DataFrame) -> DataFrame:
-    """Every published aggregate and dimension from ONE scan of the fact, tagged by grouping set.
+    """Every published aggregate and dimension in one pass over the fact or its cells, tagged by grouping set.
 
     Spark expands each row into the grouping sets and aggregates map-side
-    before a single shuffle, so the fact is read once for all nine outputs.
-    Split the result with :func:`shared_aggregate`.
+    before a single shuffle. Split the result with :func:`shared_aggregate`.
     """
     return fact.groupingSets([list(s) for s in SHARED_SETS.values()], *_SHARED_COLUMNS).agg(
         case_count().alias("casos"), severe_count().alias("casos_graves"), F.grouping_id().alias("_set")

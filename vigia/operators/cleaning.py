@@ -114,6 +114,18 @@ def cleaning_audit(raw: DataFrame, rules: PeriodRules = PeriodRules()) -> DataFr
     )
 
 
+def stored_audit(fact: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The counts of :func:`cleaning_audit` from the stored fact and quarantine, which together hold every raw row.
+
+    Both are plain row counts, which Parquet answers without reading a column.
+    """
+    rows = fact.agg(F.count(F.lit(1)).alias("filas_validas"))
+    discarded = quarantined.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return rows.select(
+        (F.col("filas_validas") + discarded).alias("filas_crudas"), "filas_validas", discarded.alias("filas_descartadas")
+    )
+
+
 # Reference SQL (DuckDB) for the fact: the same parsing and labelling rules,
 # written independently as a CTE that other queries build on.
 _INT = "TRY_CAST(NULLIF(regexp_extract(trim({c}, ' '), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"

@@ -140,7 +140,7 @@ def fit_and_forecast(
     period: str = "aniomes",
 ) -> tuple[DataFrame, dict[str, FittedModel]]:
     """Fit each spec on the years before ``test_year`` and forecast that year; fits run concurrently."""
-    features = features.persist()
+    features = features.checkpoint(eager=True)
     train, test = _train_test(features, test_year)
     forests, boosted = ([s for s in specs if (s.kind == "forest") == k] for k in (True, False))
     fitted = run_parallel([lambda s=s: s.fit(train) for s in forests], workers)
@@ -173,7 +173,7 @@ def random_holdout(
     features: DataFrame, spec: ModelSpec, keys: Sequence[str], fraction: float, seed: int, period: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Refit on a random (1 - fraction) of rows and forecast the rest: interpolation, not forecasting."""
-    train, test = hash_split(features.persist(), keys, fraction, seed)
+    train, test = hash_split(features, keys, fraction, seed)
     model = spec.fit(train)
     return train, test, model.predict(test, spec.name, period=period)
 
@@ -190,7 +190,7 @@ def walk_forward(
     task.
     """
     w = Window.partitionBy().orderBy("aniomes")
-    numbered = features.withColumn("_i", F.row_number().over(w) - 1).persist()
+    numbered = features.withColumn("_i", F.row_number().over(w) - 1).checkpoint(eager=True)
     folds = [
         r["_i"]
         for r in numbered.where(

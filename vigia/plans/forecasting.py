@@ -78,7 +78,7 @@ def weekly_forecast_job(
     importances and the metrics of a random 80/20 split. Returns the stored
     prediction table.
     """
-    feats = features.weekly_lag_features(weekly_series(fact), settings).persist()
+    feats = features.weekly_lag_features(weekly_series(fact), settings).checkpoint(eager=True)
     spec = models.weekly_forest(settings)
     train, test = features.time_split(feats, settings.test_year)
     h_train, h_test = models.hash_split(feats, ("ano", "semana"), settings.holdout_fraction, settings.holdout_seed)
@@ -176,9 +176,9 @@ def monthly_comparison_job(
         features.monthly_feature_table(national_monthly_climate_join(fact, panel, climate), settings),
         f"{out_dir}/ml2_features_mensuales", order_by=["aniomes"], single_file=True,
     )
-    feats = spark.read.parquet(feats_path).persist()
-    regional = features.regional_feature_table(regional_monthly_climate_join(fact, panel, climate), settings).persist()
-    weights = climate_weights(fact, climate).persist()
+    feats = spark.read.parquet(feats_path)
+    regional = features.regional_feature_table(regional_monthly_climate_join(fact, panel, climate), settings).checkpoint(eager=True)
+    weights = climate_weights(fact, climate).checkpoint(eager=True)
     specs = models.monthly_model_specs(settings)
     wf_specs = [
         models.ModelSpec(n, "forest", specs[n].feature_cols, forest=settings.walk_forward_forest)

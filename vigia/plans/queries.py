@@ -138,15 +138,17 @@ def kpi_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI record, also written as one UTF-8 JSON document."""
-    kpis = kpi_record(spark, tables_dir)
-    write_report(kpis, f"{run_dir(spark, 'kpi_record')}/kpis")
+    path = f"{run_dir(spark, 'kpi_record')}/kpis"
+    kpis = kpi_record(spark, tables_dir).checkpoint(eager=True)
+    write_report(kpis, path)
     return kpis
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard row, also written as a headed table."""
-    row = agg.dashboard_kpis(agg.kpi_record(load_fact(spark, tables_dir)))
-    write_table(row, f"{run_dir(spark, 'dashboard_kpis')}/kpis_dashboard", fmt="csv", single_file=True)
+    path = f"{run_dir(spark, 'dashboard_kpis')}/kpis_dashboard"
+    row = agg.dashboard_kpis(agg.kpi_record(load_fact(spark, tables_dir))).checkpoint(eager=True)
+    write_table(row, path, fmt="csv", single_file=True)
     return row
 
 
@@ -242,9 +244,10 @@ weekly_lag_features = weekly_features
 
 
 def time_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.time_split_counts(
-        weekly_features(spark, tables_dir), monthly_features(spark, tables_dir), ForecastSettings().test_year
-    )
+    cases = weekly_cube(spark, tables_dir)
+    monthly = features.monthly_feature_table(covariates.national_monthly_climate_join(cases, load_climate(spark, tables_dir)))
+    weekly = features.weekly_lag_features(agg.weekly_series(cases))
+    return features.time_split_counts(weekly, monthly, ForecastSettings().test_year)
 
 
 def walk_forward_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,8 +325,9 @@ def region_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked regions, also written as a headed table ordered by rank."""
-    ranked = priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
     path = f"{run_dir(spark, 'region_priority')}/prioridad_departamentos"
+    ranked = priority.prioritize(priority.risk_score(priority.region_indicators(load_fact(spark, tables_dir))))
+    ranked = ranked.checkpoint(eager=True)
     write_table(ranked, path, fmt="csv", order_by=["rango"], single_file=True)
     return ranked
 
@@ -346,7 +350,8 @@ SETTINGS = ForecastSettings()
 
 
 def _weekly_fit(spark: SparkSession, tables_dir: str):
-    feats = weekly_features(spark, tables_dir).persist()
+    shared_dir(spark)
+    feats = weekly_features(spark, tables_dir).checkpoint(eager=True)
     spec = models.weekly_forest(SETTINGS)
     train, test = features.time_split(feats, SETTINGS.test_year)
     model = spec.fit(train)
@@ -376,7 +381,8 @@ def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_random_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = weekly_features(spark, tables_dir)
+    shared_dir(spark)
+    feats = weekly_features(spark, tables_dir).checkpoint(eager=True)
     train, test, forecasts = models.random_holdout(
         feats, models.weekly_forest(SETTINGS), ("ano", "semana"), SETTINGS.holdout_fraction, SETTINGS.holdout_seed, "t"
     )
@@ -384,31 +390,29 @@ def weekly_random_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.score(forecasts).select(sizes.alias("n_train"), F.col("n").alias("n_test"), "r2", "rmse", "mae")
 
 
-def _monthly_fit(spark: SparkSession, tables_dir: str, names: tuple[str, ...]):
+def _monthly_fit(feats: DataFrame, names: tuple[str, ...]):
     specs = models.monthly_model_specs(SETTINGS)
-    return models.fit_and_forecast(
-        monthly_features(spark, tables_dir), [specs[n] for n in names], SETTINGS.test_year, SETTINGS.parallel_fits
-    )
+    return models.fit_and_forecast(feats, [specs[n] for n in names], SETTINGS.test_year, SETTINGS.parallel_fits)
 
 
 def monthly_forest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forecasts, _ = _monthly_fit(spark, tables_dir, ("rf_base", "rf_clima"))
+    forecasts, _ = _monthly_fit(monthly_features(spark, tables_dir), ("rf_base", "rf_clima"))
     return forecasts
 
 
 def monthly_boosting_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forecasts, _ = _monthly_fit(spark, tables_dir, ("gbt_base", "gbt_clima"))
+    forecasts, _ = _monthly_fit(monthly_features(spark, tables_dir), ("gbt_base", "gbt_clima"))
     return forecasts
 
 
 def climate_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, fitted = _monthly_fit(spark, tables_dir, ("rf_clima",))
+    _, fitted = _monthly_fit(monthly_features(spark, tables_dir), ("rf_clima",))
     return fitted["rf_clima"].importances(spark, 3)
 
 
 def national_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = monthly_features(spark, tables_dir)
-    fitted, _ = _monthly_fit(spark, tables_dir, ("rf_base", "gbt_clima"))
+    fitted, _ = _monthly_fit(feats, ("rf_base", "gbt_clima"))
     naive = evaluation.naive_forecast(feats, "lag1", evaluation.PERSISTENCE, SETTINGS.test_year)
     table = evaluation.prediction_table(
         fitted.unionByName(naive),
@@ -470,7 +474,7 @@ def regional_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     even for regions with months without cases; every projection step scores
     all regions in one pass.
     """
-    filled = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir)).persist()
+    filled = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir)).checkpoint(eager=True)
     keys = ("departamento",)
     feats = features.monthly_base_features(filled, SETTINGS, keys)
     model = models.monthly_model_specs(SETTINGS)["rf_base"].fit(feats)
@@ -595,12 +599,12 @@ def surveillance_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasting.weekly_forecast_job(spark, load_fact(spark, tables_dir), run_dir(spark, "weekly_forecast_job"))
+    return forecasting.weekly_forecast_job(spark, weekly_cube(spark, tables_dir), run_dir(spark, "weekly_forecast_job"), SETTINGS)
 
 
 def monthly_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.monthly_comparison_job(
-        spark, load_fact(spark, tables_dir), load_climate(spark, tables_dir), run_dir(spark, "monthly_comparison_job")
+        spark, weekly_cube(spark, tables_dir), load_climate(spark, tables_dir), run_dir(spark, "monthly_comparison_job"), SETTINGS
     )
 
 
@@ -619,9 +623,9 @@ def decision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "metrics_report_export")
-    fact = load_fact(spark, tables_dir)
-    forecasting.weekly_forecast_job(spark, fact, f"{run}/semanal")
-    forecasting.monthly_comparison_job(spark, fact, load_climate(spark, tables_dir), f"{run}/mensual")
+    fact = weekly_cube(spark, tables_dir)
+    forecasting.weekly_forecast_job(spark, fact, f"{run}/semanal", SETTINGS)
+    forecasting.monthly_comparison_job(spark, fact, load_climate(spark, tables_dir), f"{run}/mensual", SETTINGS)
     reports = [("semanal", f"{run}/semanal/ml_metricas"), ("mensual", f"{run}/mensual/ml2_metricas")]
     out = None
     for name, path in reports:

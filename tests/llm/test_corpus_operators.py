@@ -174,6 +174,15 @@ def test_quality_keeps_prose_and_drops_symbols(spark):
     assert (found[82]["n_dup_lines"], found[82]["n_repeat_words"], found[84]["n_words"]) == (59, 120, 0)
 
 
+@pytest.mark.parametrize("junk", [["#$%& |<> 0123 " * 60] * 60, ["#$%& |<> 0123 " * 5000]], ids=["many copies", "one long text"])
+def test_junk_does_not_become_the_measure_of_a_language(spark, junk):
+    draw, common = random.Random(2), quality_rules.COMMON_WORDS[:12]
+    prose = lambda: " ".join(draw.choice(common) if draw.random() < 0.5 else "w" + "".join(draw.choices("aeiorst", k=5)) for _ in range(200))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([prose() for _ in range(80)] + junk)], "doc_id int, text string, lang string")
+    found = _by_id(quality_rules.judge_quality(docs))
+    assert all(found[i]["kept"] for i in range(80))
+
+
 def test_languages_are_told_apart(spark, tables):
     table = spark.read.parquet(os.path.join(tables, "documents.parquet"))
     held_out = language_id.in_fold(F.col("doc_id"), 4, 2)

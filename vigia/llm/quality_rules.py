@@ -92,15 +92,19 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(sums / 2, F.lit(0.0)))
 
 
-def language_references(figures: DataFrame) -> DataFrame:
-    """Histograms of each language over all its documents: lang, characters, common."""
-    total = lambda name, n: F.array(*(F.sum(F.get(name, i)) for i in range(n)))
-    sums = figures.where("lang is not null").groupBy("lang").agg(
-        total("classes", len(CLASSES) + 1).alias("classes"), F.sum("word_chars").alias("word_chars"),
-        total("common", len(COMMON_WORDS)).alias("common"), F.sum("n_words").alias("n_words"),
-    )
+def language_references(figures: DataFrame, least_words: int) -> DataFrame:
+    """Mean histograms of each language over its texts of ``least_words`` words or more: lang, characters, common.
+
+    Texts count alike, however long they are, and texts with equal histograms
+    count once. So neither one long text nor many copies of one become the
+    measure of a language.
+    """
     characters, common = _with_rest(F.col("classes"), F.col("word_chars")), _with_rest(F.col("common"), F.col("n_words"))
-    return sums.where("n_words > 0").select("lang", characters.alias("characters"), common.alias("common"))
+    judged = figures.where(F.col("lang").isNotNull() & (F.col("n_words") >= max(1, least_words)))
+    distinct = judged.select("lang", characters.alias("characters"), common.alias("common")).distinct()
+    # rounded, as the last digits of a mean depend on the order of the rows
+    mean = lambda name, n: F.array(*(F.round(F.avg(F.get(name, i)), 9) for i in range(n))).alias(name)
+    return distinct.groupBy("lang").agg(mean("characters", len(CLASSES) + 2), mean("common", len(COMMON_WORDS) + 1))
 
 
 def judge_quality(docs: DataFrame, most_distance: float = 0.21, least_words: int = 50) -> DataFrame:
@@ -110,7 +114,7 @@ def judge_quality(docs: DataFrame, most_distance: float = 0.21, least_words: int
     than 20 words or with over 30 % of its words in repeated runs. It is kept
     if its mean distance to the nearest language is at most
     ``most_distance``; texts under ``least_words`` words are too short for
-    that and only face the base rules, as do all texts if no document has a
+    that and only face the base rules, as do all texts if no longer one has a
     language. Documents without a language take part like any other, but add
     to no reference. Counts are stored once below the session's shared
     folder, so the texts are read once. Returns doc_id, n_words, word_chars,
@@ -120,7 +124,7 @@ def judge_quality(docs: DataFrame, most_distance: float = 0.21, least_words: int
     path = f"{run_dir(spark, 'quality_rules')}/figures"
     text_figures(docs).write.parquet(path)
     figures = spark.read.parquet(path)
-    languages = language_references(figures).agg(F.collect_list(F.struct("characters", "common"))).scalar()
+    languages = language_references(figures, least_words).agg(F.collect_list(F.struct("characters", "common"))).scalar()
     figures = figures.withColumn("languages", languages)  # one short array, the same for all rows
     characters, common = _with_rest(F.col("classes"), F.col("word_chars")), _with_rest(F.col("common"), F.col("n_words"))
     distances = let(

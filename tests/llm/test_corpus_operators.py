@@ -91,6 +91,23 @@ def test_bytes_that_occur_elsewhere_go(docs, rows, most_per_anchor):
         assert (got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (sum(gone), spans, kept)
 
 
+@pytest.mark.parametrize("batch_bytes", [500, 1 << 20])
+def test_every_row_loses_its_own_passages_whatever_its_id(spark, batch_bytes):
+    prose = lambda name: "  ".join(f"{name}{k}" for k in range(60))
+    texts = [(1, "twice"), (1, "twice"), (2, "single"), (None, "twice"), (None, "nameless"), (None, "nameless"), (None, "alone"), (3, "last")]
+    docs = spark.createDataFrame([(i, prose(t), i and i * 10, t) for i, t in texts], "doc_id long, text string, batch int, own string").repartition(3)
+    left = lambda found, n: Counter((r["doc_id"], r[n] - r["n_removed"]) for r in found.collect())
+    words = left(passage_dedup.remove_repeats(docs, batch_bytes=batch_bytes), "n_words")
+    assert words == {(1, 60): 1, (1, 0): 1, (2, 60): 1, (None, 60): 2, (None, 0): 2, (3, 60): 1}
+    size = lambda name: len(prose(name))
+    found = left(byte_dedup.remove_repeated_bytes(docs, batch_bytes=batch_bytes), "n_bytes")
+    assert found == {(1, 0): 2, (2, size("single")): 1, (None, 0): 3, (None, size("alone")): 1, (3, size("last")): 1}
+    kept = passage_dedup.without_repeats(docs, batch_bytes=batch_bytes)
+    assert kept.columns == docs.columns
+    stay = [(1, "twice"), (2, "single"), (None, "nameless"), (None, "alone"), (3, "last")]
+    assert Counter(map(tuple, kept.collect())) == Counter((i, prose(t), i and i * 10, t) for i, t in stay)
+
+
 def test_near_duplicates_form_the_groups_of_all_pairs(docs, rows):
     marks = {}
     for i, text, *_ in rows:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vigia.llm.repeats import Passages, Stretches, bytes_of, covered_units, passage_places, repeated_passages
+from vigia.llm.repeats import Passages, Stretches, bytes_of, covered_units, in_order, passage_places, repeated_passages
 from vigia.llm.words import run_hashes, text_bytes
 
 #: Runs of this many bytes seldom recur by chance, so few strings that occur once are sent to a shard.
@@ -70,7 +70,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batch_bytes: int =
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else.
 
     Reads doc_id (an integer) and text, taken as UTF-8. All copies go, the
-    first included, and copies may overlap or lie in one document. Strings
+    first included, and copies may overlap or lie in one document. Every row
+    counts by itself, also where its doc_id is null or repeated. Strings
     are judged on the texts as given. ``length`` is a multiple of 8. Null,
     empty and shorter texts lose nothing. Returns doc_id, n_bytes, n_removed,
     n_spans (runs of removed bytes) and kept, the remaining bytes, which may
@@ -82,8 +83,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batch_bytes: int =
         return np.bincount(rank, minlength=len(at))[rank] > 1
 
     def cut(key: tuple, table: pa.Table, spans: pa.Table) -> pa.Table:
+        table = in_order(table)
         units = bytes_of(*text_bytes(table["text"]))
-        gone, cuts = covered_units(table, spans, units, length), units.before
+        gone, cuts = covered_units(spans, units, length), units.before
         starts = np.zeros(len(gone), bool)
         starts[1:] = ~gone[:-1]
         starts[cuts[:-1][cuts[:-1] < len(gone)]] = True

@@ -1,6 +1,7 @@
 """Look up, for every batch of documents, how often its keys occur in the whole corpus.
 
-Documents are dealt into batches of bounded size by a hash of their id. A
+Documents are dealt into batches of bounded size by a hash of their id, or of
+their text if they have none. A
 batch asks once for each of its distinct keys, however often they occur in
 it, and every shard of the key space answers each batch in the order asked.
 A frequent key thus costs one entry per batch, and no task holds more than
@@ -26,7 +27,8 @@ def in_batches(docs: DataFrame, batch_bytes: int, **more: Column) -> tuple[DataF
     """doc_id, text, the columns of ``more`` and the batch of every document; and the number of batches."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     count = max(1, math.ceil(size / batch_bytes))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    dealt_by = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    batch = F.pmod(dealt_by, F.lit(count)).cast("int")
     return docs.select("doc_id", "text", *(c.alias(n) for n, c in more.items()), batch.alias("batch")), count
 
 

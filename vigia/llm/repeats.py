@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vigia.llm.corpus_keys import corpus_totals, in_batches, own_totals
 from vigia.llm.words import loads, mix, run_hashes, text_bytes, word_hashes, word_spans
@@ -61,11 +61,15 @@ class Passages:
 
 @dataclass(frozen=True)
 class Stretches:
-    """Stretches of text in one shard, each ``counts`` passages long, from unit ``starts`` of document ``docs`` on."""
+    """Stretches of text in one shard, each ``counts`` passages long, from unit ``starts`` of row ``rows`` of its batch on.
+
+    ``docs`` are the rows' ids, the largest possible number for rows without one.
+    """
 
     units: Units
     batch: np.ndarray
     docs: np.ndarray
+    rows: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
 
@@ -135,13 +139,22 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
-SENT = "shard int, batch int, settled boolean, text binary, sizes binary, docs binary, starts binary, counts binary"
-SPANS = "batch int, docs binary, starts binary, counts binary"
+SENT = "shard int, batch int, settled boolean, text binary, sizes binary, docs binary, rows binary, starts binary, counts binary"
+SPANS = "batch int, rows binary, starts binary, counts binary"
+
+
+def in_order(table: pa.Table) -> pa.Table:
+    """The rows of a batch in the order that numbers them: by doc_id, then text, nulls last.
+
+    Ids may be missing or repeated. Rows that are equal in both columns may
+    swap numbers, which changes nothing as their passages are the same.
+    """
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def repeated_passages(
     docs: DataFrame, search: Passages, flag: Callable[[Stretches], np.ndarray], settle: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    batch_bytes: int, shards_per_batch: int = 1,
+    batch_bytes: int, shards_per_batch: int = 1, **more: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Batches of documents, and for each batch the spans of passages to act on.
 
@@ -149,16 +162,17 @@ def repeated_passages(
     these passages the text comes first in the
     batch, and says which passages to act on whatever other batches hold;
     ``flag`` says so of the passages of a shard's stretches. Spans are rows
-    of packed arrays: document, first unit, number of passages.
+    of packed arrays: row of the batch :func:`in_order`, first unit, number of
+    passages. The batches also hold the columns of ``more``.
     """
-    batches, count = in_batches(docs, batch_bytes)
+    batches, count = in_batches(docs, batch_bytes, **more)
     shards = count * shards_per_batch
-    ordered = lambda table: table.sort_by("doc_id")
+    ordered = lambda table: in_order(table.select(["doc_id", "text"]))
     units_of = lambda table: search.units(*text_bytes(table["text"]))
 
     def send(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = ordered(table)
-        ids, units = table["doc_id"].to_numpy(), units_of(table)
+        ids, units = pa.compute.fill_null(table["doc_id"].cast(pa.int64()), 2**63 - 1).to_numpy(), units_of(table)
         first, anchors, new = _anchors(units, search)
         totals, keys = own_totals(answers), np.unique(anchors)
         runs = np.flatnonzero(new)
@@ -181,7 +195,7 @@ def repeated_passages(
             order = np.argsort(to, kind="stable")
             starts, counts, to = starts[order], counts[order], to[order]
             units_at = first[starts]
-            doc = np.searchsorted(units.before, units_at, "right") - 1
+            row = np.searchsorted(units.before, units_at, "right") - 1
             cuts, packed = np.flatnonzero(np.diff(to, prepend=-1)), []
             for a, b in zip(cuts, np.append(cuts[1:], len(to))):
                 begin, end = units.starts[units_at[a:b]], units.ends[units_at[a:b] + counts[a:b] + search.length - 2]
@@ -190,18 +204,19 @@ def repeated_passages(
                     "shard": int(to[a]), "batch": key[0].as_py(), "settled": settled,
                     "text": b"" if settled else _slices(units.data, begin, end).tobytes(),
                     "sizes": (none if settled else end - begin).astype(np.int64).tobytes(),
-                    "docs": ids[doc[a:b]].astype(np.int64).tobytes(),
-                    "starts": (units_at[a:b] - units.before[doc[a:b]]).astype(np.int64).tobytes(),
+                    "docs": (none if settled else ids[row[a:b]]).tobytes(),
+                    "rows": row[a:b].astype(np.int64).tobytes(),
+                    "starts": (units_at[a:b] - units.before[row[a:b]]).astype(np.int64).tobytes(),
                     "counts": counts[a:b].astype(np.int64).tobytes(),
                 })
             return packed
 
         kinds = {"shard": pa.int32(), "batch": pa.int32(), "settled": pa.bool_()}
-        schema = pa.schema([(n, kinds.get(n, pa.binary())) for n in ("shard", "batch", "settled", "text", "sizes", "docs", "starts", "counts")])
+        schema = pa.schema([(n, kinds.get(n, pa.binary())) for n in ("shard", "batch", "settled", "text", "sizes", "docs", "rows", "starts", "counts")])
         return pa.Table.from_pylist(rows(sends, False) + rows(done, True), schema)
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        kept = table.filter(table["settled"]).select(["batch", "docs", "starts", "counts"])
+        kept = table.filter(table["settled"]).select(["batch", "rows", "starts", "counts"])
         rows = table.filter(pa.compute.invert(table["settled"]))
         if not rows.num_rows:
             return kept
@@ -209,7 +224,7 @@ def repeated_passages(
         data = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8)
         offsets = np.concatenate(([0], np.cumsum(column("sizes"))))
         batch = np.repeat(rows["batch"].to_numpy(), [len(x.as_py()) // 8 for x in rows["docs"]])
-        held = Stretches(search.units(data, offsets), batch, column("docs"), column("starts"), column("counts"))
+        held = Stretches(search.units(data, offsets), batch, *map(column, ("docs", "rows", "starts", "counts")))
         flags = flag(held)
         own = np.repeat(np.arange(len(batch)), held.counts)
         within = np.arange(len(own)) - np.repeat(np.cumsum(held.counts) - held.counts, held.counts)
@@ -218,8 +233,8 @@ def repeated_passages(
         found = []
         for b in np.unique(batch[owner]):
             mine = batch[owner] == b
-            packed = [held.docs[owner[mine]], held.starts[owner[mine]] + within[at[mine]], counts[mine]]
-            found.append({"batch": int(b)} | {n: x.astype(np.int64).tobytes() for n, x in zip(("docs", "starts", "counts"), packed)})
+            packed = [held.rows[owner[mine]], held.starts[owner[mine]] + within[at[mine]], counts[mine]]
+            found.append({"batch": int(b)} | {n: x.astype(np.int64).tobytes() for n, x in zip(("rows", "starts", "counts"), packed)})
         return pa.concat_tables([kept, pa.Table.from_pylist(found, kept.schema)])
 
     answers = corpus_totals(batches, lambda table: _anchor_counts(units_of(ordered(table)), search), count)
@@ -233,12 +248,9 @@ def passage_places(held: Stretches) -> np.ndarray:
     return np.repeat(held.units.before[:-1], held.counts) + within
 
 
-def covered_units(table: pa.Table, spans: pa.Table, units: Units, length: int) -> np.ndarray:
-    """Whether each unit of a batch's texts lies in a passage of the batch's spans."""
+def covered_units(spans: pa.Table, units: Units, length: int) -> np.ndarray:
+    """Whether each unit of a batch's texts, which are :func:`in_order`, lies in a passage of the batch's spans."""
     if not spans.num_rows:
         return np.zeros(len(units.starts), bool)
-    docs, starts, counts = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in spans[n]]) for n in ("docs", "starts", "counts"))
-    ids = table["doc_id"].to_numpy()
-    order = np.argsort(ids)
-    first = units.before[order[np.searchsorted(ids, docs, sorter=order)]] + starts
-    return covered(len(units.starts), first, counts + length - 1)
+    rows, starts, counts = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in spans[n]]) for n in ("rows", "starts", "counts"))
+    return covered(len(units.starts), units.before[rows] + starts, counts + length - 1)

@@ -8,19 +8,17 @@ for the next one, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigia.llm import decontamination, language_id, mixing, passage_dedup, simhash
-from vigia.llm.columns import unused
 from vigia.session import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is less likely than not."""
-    found = language_id.predict(docs, language_id.train(docs))
-    key = unused(docs, "known_id")
-    known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select(F.col("doc_id").alias(key))
-    return docs.join(known, docs["doc_id"] == known[key], "left_semi")
+    """Drop documents without a letter and those whose language is less likely than not.
+
+    If no document has a language to learn from, all with a letter stay.
+    """
+    return language_id.keep_known(docs, language_id.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

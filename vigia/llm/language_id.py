@@ -193,6 +193,27 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def keep_known(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.5) -> DataFrame:
+    """The documents with a letter whose likeliest language has at least ``least_score``, with all their columns.
+
+    Without a model nothing can be said of the languages, and every document
+    with a letter stays. Each row is judged by itself, whatever its doc_id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model and (model.languages, model.scores, model.bias, model.temperature))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value and LanguageModel(*shared.value)
+        for batch in batches:
+            for part in pieces(pa.Table.from_batches([batch]), "text"):
+                texts = [t or "" for t in part["text"].to_pylist()]
+                stays = np.array([_LETTER.search(t) is not None for t in texts], bool)
+                if own is not None and stays.any():
+                    stays[stays] = own.probabilities([t for t, s in zip(texts, stays) if s]).max(axis=1) >= least_score
+                yield from part.filter(pa.array(stays)).to_batches()
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder ``fold``."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))

@@ -130,7 +130,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4) -
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with all their columns."""
+    """The documents with the smallest doc_id of their group, with all their columns.
+
+    A document without a doc_id takes a large number made from a hash of its
+    columns instead, so it only stays if no usual id is in its group. Rows
+    repeated in full stay or go together.
+    """
     key = unused(docs, "kept_id")
-    kept = group_near_duplicates(docs, **settings).where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[key], "left_semi")
+    hashed = F.xxhash64(*(docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()))  # maps have no hash
+    own = F.coalesce(docs["doc_id"].cast("long"), F.shiftrightunsigned(hashed, 2) + F.lit(1 << 62))
+    kept = group_near_duplicates(docs.select(own.alias("doc_id"), "text"), **settings).where("doc_id = component_id")
+    kept = kept.select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(kept, own == kept[key], "left_semi")

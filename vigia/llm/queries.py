@@ -15,12 +15,14 @@ from vigia.llm import (
     byte_dedup,
     decontamination,
     language_id,
+    lexical_search,
     lm_scoring,
     mixing,
     passage_dedup,
     quality_rules,
     simhash,
     token_counts,
+    vector_search,
     warc,
 )
 from vigia.session import run_dir
@@ -88,3 +90,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, and how much of it."""
     return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their words."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -2,10 +2,10 @@
 
 Vectors are dealt into shards. A shard keeps its vectors' values along each of
 some fixed directions as one sorted array per direction. Around a query's own
-value a window is opened in every array, and the vectors within are counted:
-close vectors collide with the query in most windows. The windows widen step by
-step, and each step only counts the parts that are new. Vectors with as
-many collisions as a neighbour can be expected to have are then verified.
+value a window is opened in every array, and a vector collides with the query
+where its place in the array lies within the window: close vectors do so in
+most windows. The windows widen until few vectors have as many collisions as a
+neighbour can be expected to have, and these are verified.
 Vectors of unequal length are lifted onto a sphere first, where the largest
 inner product is the smallest distance.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Half the width of the windows at each step, in standard deviations of the projections of unit vectors.
-WIDTHS = (0.4, 0.8, 1.2, 1.6)
+WIDTHS = (0.5, 1.5)
 
 
 def directions(dimension: int, least: int = 64) -> np.ndarray:
@@ -31,7 +31,7 @@ def directions(dimension: int, least: int = 64) -> np.ndarray:
 
 
 class CollisionIndex:
-    """Sorted projections of one shard's vectors."""
+    """Sorted projections of one shard's vectors, and the place of every vector in each of them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
         self.ids, self.vectors, self.longest = ids, vectors, longest
@@ -39,8 +39,9 @@ class CollisionIndex:
         lifted = np.concatenate((vectors / longest, height[:, None]), axis=1)
         self.directions = directions(lifted.shape[1])
         values = (lifted @ self.directions).T
-        self.order = np.argsort(values, axis=1)
-        self.values = np.take_along_axis(values, self.order, axis=1)
+        self.values = np.sort(values, axis=1)
+        place = np.argsort(np.argsort(values, axis=1), axis=1)
+        self.places = place.astype(np.min_scalar_type(len(ids)))
 
     def expected(self, product: float, half: float, slack: float = 1.5) -> float:
         """Collisions that a lifted vector with this inner product has in nearly every case."""
@@ -66,6 +67,9 @@ class CollisionIndex:
         for n in range(len(queries)):
             chosen = self._candidates(edges[:, :, n], halves, queries[n], float(size[n, 0]), k, most_verified)
             chosen = chosen[self.ids[chosen] != query_ids[n]]
+            rough = self.vectors[chosen] @ queries[n]
+            if len(rough) > k:  # the last digits depend on a vector's place here, so those close to the limit stay
+                chosen = chosen[rough >= np.partition(rough, -k)[-k] - 1e-9 * self.longest * size[n, 0]]
             products = (self.vectors[chosen] * queries[n]).sum(axis=1)  # row by row, so that equal vectors score alike
             best = np.lexsort((self.ids[chosen], -products))[:k]
             found.append((np.full(len(best), n), chosen[best], products[best]))
@@ -75,20 +79,18 @@ class CollisionIndex:
         rows = len(self.ids)
         if rows <= 4 * k:
             return np.arange(rows)
-        counts, steps = np.zeros(rows, np.int64), len(halves)
         for step, half in enumerate(halves):
-            left, right = edges[steps - 1 - step], edges[steps + step]
-            inner = (right, right) if step == 0 else (edges[steps - step], edges[steps + step - 1])
-            rings = [o[a:b] for o, a, b in zip(self.order, left, inner[0])]
-            if step:
-                rings += [o[a:b] for o, a, b in zip(self.order, inner[1], right)]
-            counts += np.bincount(np.concatenate(rings), minlength=rows)
+            left, right = edges[len(halves) - 1 - step], edges[len(halves) + step]
+            # below the left edge the difference wraps around and is large
+            inside = self.places - left.astype(self.places.dtype)[:, None] < (right - left).astype(self.places.dtype)[:, None]
+            counts = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
             likely = np.argpartition(counts, -4 * k)[-4 * k :]
             reached = np.partition(self.vectors[likely] @ query, -k - 1)[-k - 1]  # one more, as the query may be among them
-            chosen = np.flatnonzero(counts >= self.expected(reached / (size * self.longest), half))
-            if len(chosen) <= max(4 * k, most_verified * rows):
+            chosen = counts >= self.expected(reached / (size * self.longest), half)
+            if np.count_nonzero(chosen) <= max(4 * k, most_verified * rows):
                 break
-        return np.union1d(chosen, likely)
+        chosen[likely] = True
+        return np.flatnonzero(chosen)
 
 
 def _usable(vector: Column) -> Column:

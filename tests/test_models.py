@@ -40,30 +40,67 @@ def _simulate_sarima(n, phi, theta, sphi, beta=(), seed=7):
     return y, x
 
 
-def test_sarima_recovers_coefficients():
-    y, _ = _simulate_sarima(600, phi=0.6, theta=0.3, sphi=-0.4)
-    params = arima.fit_sarima(y)
-    phi, theta, sphi = np.tanh(params[:3])
-    assert phi == pytest.approx(0.6, abs=0.12)
-    assert theta == pytest.approx(0.3, abs=0.15)
-    assert sphi == pytest.approx(-0.4, abs=0.12)
-
-
-def test_sarimax_recovers_regression():
-    y, x = _simulate_sarima(600, phi=0.5, theta=0.0, sphi=0.2, beta=(0.8, -0.5))
-    params = arima.fit_sarima(y, x)
-    assert params[3] == pytest.approx(0.8, abs=0.05)
-    assert params[4] == pytest.approx(-0.5, abs=0.05)
+@pytest.mark.parametrize("missing", [0.0, 0.1])
+def test_sarimax_recovers_planted_parameters(missing):
+    y, x = _simulate_sarima(480, phi=0.6, theta=0.3, sphi=-0.4, beta=(0.8, -0.5))
+    months = np.flatnonzero(np.random.default_rng(1).random(480) >= missing)
+    found = {name: (value, error) for name, value, error in arima.fit_sarima(y[months], x[months], months).estimates(("a", "b"))}
+    planted = {"ar1": 0.6, "ma1": 0.3, "ar_estacional": -0.4, "varianza": 0.01, "a": 0.8, "b": -0.5}
+    assert set(found) == set(planted)
+    for name, true in planted.items():
+        value, error = found[name]
+        assert 0 < error < 0.1 and abs(value - true) < 3 * error, name
+
+
+def test_likelihood_and_forecast_equal_those_of_the_joint_normal_distribution():
+    """The plain version: covariances from a long expansion, and starting levels with a huge variance."""
+    size, level = 72, 1e7
+    y, _ = _simulate_sarima(size, phi=0.5, theta=0.2, sphi=0.3)
+    months = np.setdiff1d(np.arange(size - 6), [4, 17, 30, 31, 42])  # of one calendar month, two years in a row are missing
+    model = arima.fit_sarima(y[months], months=months)
+
+    def covariance(ar, ma, seasonal):
+        weights = np.zeros(3000)
+        for t in range(3000):
+            weights[t] = (t == 0) + ma * (t == 1)
+            weights[t] += sum(c * weights[t - k] for k, c in ((1, ar), (12, seasonal), (13, -ar * seasonal)) if t >= k)
+        lags = np.array([weights[: 3000 - k] @ weights[k:] for k in range(size)])
+        changes = lags[np.abs(np.subtract.outer(np.arange(size - 12), np.arange(size - 12)))]
+        sums = np.array([[t >= 12 and s + 12 <= t and (t - s) % 12 == 0 for s in range(size - 12)] for t in range(size)], float)
+        same = np.equal.outer(np.arange(size) % 12, np.arange(size) % 12)
+        return sums @ changes @ sums.T + level * same
+
+    def density(arma, variance):
+        whole = variance * covariance(*arma)[np.ix_(months, months)]
+        return -0.5 * (np.linalg.slogdet(whole)[1] + y[months] @ np.linalg.solve(whole, y[months]))
+
+    tried = [(0.5, 0.2, 0.3), (-0.3, 0.6, 0.0), (0.8, -0.4, -0.5)]
+    own = [model.log_likelihood(*t) for t in tried]
+    variances = [model._solve(np.array(t))[2] for t in tried]
+    plain = [density(t, v) + 6 * np.log(v) for t, v in zip(tried, variances)]  # the levels' variance grows with v in the plain version
+    assert np.diff(own) == pytest.approx(np.diff(plain), abs=1e-3)
+    later = np.arange(size - 6, size)
+    whole = covariance(*model.arma)
+    expected = whole[np.ix_(later, months)] @ np.linalg.solve(whole[np.ix_(months, months)], y[months])
+    assert model.forecast(later) == pytest.approx(expected, abs=1e-4)
+
+
+def test_no_allowed_parameters_are_likelier():
+    for seed in range(3):
+        y, _ = _simulate_sarima(180, phi=0.7, theta=-0.5, sphi=0.1, seed=seed)
+        model = arima.fit_sarima(y)
+        grid = [-0.97, -0.8, -0.5, -0.2, 0.15, 0.45, 0.75, 0.97]
+        best = max(model.log_likelihood(a, m, s) for a in grid for m in grid for s in grid)
+        assert model.log_likelihood(*model.arma) >= best - 0.01
 
 
 def test_sarima_forecast_follows_the_season():
     y, _ = _simulate_sarima(360, phi=0.0, theta=0.0, sphi=0.0)
-    params = arima.fit_sarima(y[:348])
-    pred = arima.forecast_sarima(params, y[:348], None, None, 12)
-    assert np.max(np.abs(pred - y[348:])) < 0.6
+    assert np.max(np.abs(arima.fit_sarima(y[:348]).forecast(np.arange(348, 360)) - y[348:])) < 0.6
 
 
-def test_too_short_series_fails():
+def test_constant_series_goes_on_and_too_short_series_fails():
+    assert arima.fit_sarima(np.full(60, 3.0)).forecast(np.arange(60, 72)) == pytest.approx(np.full(12, 3.0))
     with pytest.raises(arima.FitError):
         arima.fit_sarima(np.arange(20.0))
 

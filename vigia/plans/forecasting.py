@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings, ForecastSettings
-from vigia.functions.calendar import year_of
 from vigia.operators import arima, evaluation, features, models
 from vigia.operators.aggregates import weekly_series
 from vigia.operators.covariates import climate_weights, national_monthly_climate_join, regional_monthly_climate_join, require_regions
@@ -138,7 +137,7 @@ def compare_models(
     naive = evaluation.naive_forecasts(feats, settings.test_year)
     no_error = F.lit(None).cast("string").alias("error")
     point = naive.unionByName(trees).select("*", no_error)
-    sarima = arima.national_arima(national.withColumn("ano", year_of("aniomes")), settings.test_year, "sarima")
+    sarima = arima.national_arima(national, settings.test_year, "sarima")
     sarima = sarima.join(feats.select("aniomes"), "aniomes", "left_semi").select(*sarima.columns)
     sarimax = arima.national_arima(feats, settings.test_year, "sarimax", settings.exogenous_features)
     forecasts = point.unionByName(sarima).unionByName(sarimax)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.config import ClimateSettings, ForecastSettings
-from vigia.functions.calendar import year_of
 from vigia.operators import aggregates as agg
 from vigia.operators import (
     arima, channel, cleaning, covariates, deliveries, districts, evaluation, features, models, priority, projection, series,
@@ -428,7 +427,7 @@ def national_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = series.gap_filled_monthly_national(weekly_cube(spark, tables_dir))
-    return arima.national_arima(filled.withColumn("ano", year_of("aniomes")), SETTINGS.test_year, "sarima")
+    return arima.national_arima(filled, SETTINGS.test_year, "sarima")
 
 
 def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,10 +436,18 @@ def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def climate_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How climate acts on monthly cases: the parameters of both seasonal ARIMA models, with standard errors."""
+    shared_dir(spark)
+    cases, panel = weekly_cube(spark, tables_dir), load_climate(spark, tables_dir)
+    feats = features.monthly_feature_table(covariates.national_monthly_climate_join(cases, panel))
+    models_of = {"sarima": (series.gap_filled_monthly_national(cases), ()), "sarimax": (feats, SETTINGS.exogenous_features)}
+    return arima.arima_estimates(models_of, SETTINGS.test_year)
+
+
 def per_region_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir))
-    keyed = filled.withColumn("ano", (F.col("aniomes") / 100).cast("int"))
-    out = arima.seasonal_arima(keyed, "departamento", SETTINGS.test_year, "sarima")
+    out = arima.seasonal_arima(filled, "departamento", SETTINGS.test_year, "sarima")
     return out.select("departamento", "aniomes", "casos_real", "casos_predicho", "error")
 
 

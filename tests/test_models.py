@@ -16,7 +16,7 @@ from vigia.config import BoostingSettings, ForecastSettings, ForestSettings
 from vigia.operators import arima, evaluation, models, series, trees
 from vigia.operators.features import monthly_base_features
 from vigia.operators.projection import project, projection_summary
-from vigia.plans import queries
+from vigia.plans import decision, queries
 
 
 def _simulate_sarima(n, phi, theta, sphi, beta=(), seed=7):
@@ -240,3 +240,15 @@ def test_complete_calendar_fills_months_without_cases(spark):
     rows = [("A", 2020, 1, 3), ("A", 2020, 15, 2)]  # made up: January and April
     fact = spark.createDataFrame(rows, "departamento string, ano int, semana int, casos long")
     assert {tuple(r) for r in series.gap_filled_monthly_national(fact).collect()} == {(202001, 3), (202002, 0), (202003, 0), (202004, 2)}
+
+
+def test_districts_are_projected_by_one_pooled_forest(spark, tmp_path):
+    # three districts with the same season at different sizes, one of them with cases in a single month
+    rows = [(code, year, week, size * (1 + (week < 20))) for code, size in (("A1", 10), ("B2", 40)) for year in range(2019, 2025) for week in range(1, 53, 4)]
+    fact = spark.createDataFrame([*rows, ("C3", 2020, 9, 5), (None, 2018, 1, 3)], "ubigeo string, ano int, semana int, casos long")
+    settings = ForecastSettings(monthly_forest=ForestSettings(trees=6, depth=5, subset_strategy="all"))
+    found = decision.district_projection(spark, fact, str(tmp_path / "out"), settings).collect()
+    months = {code: sorted(r["aniomes"] for r in found if r["ubigeo"] == code) for code in ("A1", "B2", "C3")}
+    assert len(found) == 36 and all(m == list(range(202501, 202513)) for m in months.values())
+    total = lambda code: sum(r["casos_proyectados"] for r in found if r["ubigeo"] == code)
+    assert total("C3") < total("A1") < total("B2") and all(0 <= r["casos_proyectados"] <= 160 for r in found)

@@ -16,9 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,41 @@ def fit_forest(train: DataFrame, feature_cols: Sequence[str], settings: ForestSe
         data.unpersist()
 
 
+class ForestParts:
+    """Forests of equal size that forecast together: their mean is that of all their trees."""
+
+    def __init__(self, parts: Sequence[RandomForestRegressionModel]):
+        self.parts = [part.setPredictionCol(f"_part{i}") for i, part in enumerate(parts)]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        for part in self.parts:
+            df = part.transform(df)
+        names = [part.getPredictionCol() for part in self.parts]
+        return df.withColumn("prediction", sum(F.col(n) for n in names) / len(names)).drop(*names)
+
+
+def fit_pooled_forest(train: DataFrame, feature_cols: Sequence[str], settings: ForestSettings, trees_at_once: int = 100) -> FittedModel:
+    """One forest for the rows of many series, which stay spread over their tasks.
+
+    Splits are searched among ``max_bins`` values of each feature (64 unless
+    set). Training keeps a count per tree with every row, so the trees are
+    grown ``trees_at_once`` at a time, which bounds the memory per row.
+    """
+    data = assemble(train, feature_cols).select(FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = []
+        for first in range(0, settings.trees, trees_at_once):
+            learner = RandomForestRegressor(
+                featuresCol=FEATURES, labelCol=LABEL, numTrees=min(trees_at_once, settings.trees - first), maxDepth=settings.depth,
+                seed=settings.seed + first, featureSubsetStrategy=settings.subset_strategy, maxBins=settings.max_bins or 64,
+                maxMemoryInMB=settings.max_memory_mb,
+            )
+            parts.append(learner.fit(data))
+        return FittedModel(ForestParts(parts), tuple(feature_cols))
+    finally:
+        data.unpersist()
+
+
 def run_parallel(tasks: Sequence[Callable[[], object]], workers: int) -> list:
     """Run independent Spark jobs from a small thread pool; results keep the task order."""
     if len(tasks) <= 1 or workers <= 1:

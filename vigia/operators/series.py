@@ -111,28 +111,29 @@ def region_month_cells(fact: DataFrame) -> DataFrame:
     return monthly_series(fact, ("departamento",), drop_null_keys=False)
 
 
-def gap_filled_monthly_by_region(fact: DataFrame) -> DataFrame:
-    """Monthly cases per region on the national calendar span, zero-filled.
+def gap_filled_monthly(cells: DataFrame, key: str) -> DataFrame:
+    """Monthly cases per key on the calendar span of all cells, zero-filled; ``cells`` may hold a NULL key.
 
-    Each region's months are gathered into one map (bounded by the calendar)
-    and read back over the full span, so the fact is aggregated once and no
-    keys-by-periods join is needed.
+    Each key's months are gathered into one map (bounded by the calendar)
+    and read back over the full span, so no keys-by-periods join is needed.
     """
-    cells = region_month_cells(fact)
-    by_key = cells.groupBy("departamento").agg(
-        F.map_from_entries(F.collect_list(F.struct("aniomes", "casos"))).alias("_months")
-    )
+    by_key = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("aniomes", "casos"))).alias("_months"))
     span = cells.agg(month_index(F.min("aniomes")).alias("lo"), month_index(F.max("aniomes")).alias("hi"))
     months = F.sequence(span.select("lo").scalar(), span.select("hi").scalar())
-    grid = by_key.where(F.col("departamento").isNotNull()).select(
-        "departamento", "_months", F.explode(months).alias("_m")
+    grid = by_key.where(F.col(key).isNotNull()).select(
+        key, "_months", F.explode(months).alias("_m")
     ).withColumn("aniomes", month_from_index("_m"))
     return grid.select(
-        "departamento", "aniomes",
+        key, "aniomes",
         F.coalesce(F.element_at("_months", F.col("aniomes")), F.lit(0)).cast("bigint").alias("casos"),
     )
 
 
+def gap_filled_monthly_by_region(fact: DataFrame) -> DataFrame:
+    """Monthly cases per region on the national calendar span, zero-filled."""
+    return gap_filled_monthly(region_month_cells(fact), "departamento")
+
+
 def gap_filled_weekly(fact: DataFrame, key: str = "ubigeo") -> DataFrame:
     """Weekly cases per key on every observed week of the fact, zero-filled.
 

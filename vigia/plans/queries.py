@@ -488,6 +488,11 @@ def regional_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projection.project(filled, model, SETTINGS.projection_horizon, SETTINGS.monthly_lags, keys)
 
 
+def district_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve months ahead for every district code, with one forest that learns from all districts; also written."""
+    return decision.district_projection(spark, load_fact(spark, tables_dir), f"{run_dir(spark, 'district_projection')}/proyeccion_distritos", SETTINGS)
+
+
 def projection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projection.projection_summary(monthly_projection(spark, tables_dir))
 

@@ -8,30 +8,84 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows, duck
 from vigia.__main__ import main
 from vigia.config import ClimateSettings
-from vigia.operators import covariates, deliveries, districts
+from vigia.operators import corrections, covariates, deliveries, districts
 from vigia.plans import queries
 from vigia.sources.notifications import RAW_COLUMNS
 from vigia.sources.tables import load_climate, table_path
-from vigia.streaming.history import merge_deliveries
+from vigia.sources.sinks import FactStore
+from vigia.streaming.current_aggregates import apply_deliveries
+from vigia.streaming.delivery import append_delivery
+from vigia.streaming.history import merge_deliveries, set_aside
 
 
 def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_deliveries_merge_alike_in_any_order_and_again(spark, tables):
-    raw = spark.read.parquet(table_path(tables, "notificaciones_entregas")).select(*deliveries.SENDING_COLUMNS, *RAW_COLUMNS)
+@pytest.fixture(scope="module")
+def sendings_raw(spark, tables):
+    return spark.read.parquet(table_path(tables, "notificaciones_entregas")).select(*deliveries.SENDING_COLUMNS, *RAW_COLUMNS)
+
+
+@pytest.mark.parametrize("ids_per_range", [300, 1_000_000])
+def test_deliveries_merge_alike_in_any_order_and_again(spark, sendings_raw, ids_per_range):
+    raw = sendings_raw
     parts = [raw.where("fecha_entrega >= '2023-06-01'"), raw.where("fecha_entrega < '2022-09-01'"),
              raw.where("fecha_entrega >= '2022-09-01' AND fecha_entrega < '2023-06-01'")]
     out = tempfile.mkdtemp(prefix="vigia-history-")
     for part in (*parts, parts[0]):
-        merged = merge_deliveries(spark, part, out)
+        merged = merge_deliveries(spark, part, out, ids_per_range=ids_per_range)
     assert _rows(merged) == _rows(deliveries.current_cases(deliveries.usable_sendings(raw)))
     counts = spark.read.parquet(os.path.join(out, "entregas")).selectExpr("sum(entregadas)", "sum(apartadas)").first()
-    assert tuple(counts) == (raw.count(), spark.read.parquet(os.path.join(out, "cuarentena")).count())
+    assert tuple(counts) == (raw.count(), set_aside(spark, parts[0], out).count())
+
+
+def _sendings(spark, rows):
+    """Deliveries made up of (sending, notification, day, year, week, region)."""
+    filled = [(s, n, dt.date(2024, 1, day), *(str({"ano": y, "semana": w, "departamento": r}.get(c, "")) for c in RAW_COLUMNS)) for s, n, day, y, w, r in rows]
+    return spark.createDataFrame(filled, "id_envio long, id_notificacion long, fecha_entrega date, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+
+
+def test_corrected_delivery_leaves_nothing_of_its_earlier_version(spark):
+    out = tempfile.mkdtemp(prefix="vigia-history-")
+    first = _sendings(spark, [(1, 1, 8, 2024, 1, "A"), (2, 2, 8, "x", 1, "A"), (3, 250, 8, 2023, 5, "A")])
+    assert merge_deliveries(spark, first, out, ids_per_range=100).count() == 2
+    without_bad = _sendings(spark, [(1, 1, 8, 2024, 1, "A"), (2, 2, 8, 2024, 2, "A")])
+    assert {(r.id_notificacion, r.ano) for r in merge_deliveries(spark, without_bad, out, ids_per_range=100).collect()} == {(1, 2024), (2, 2024)}
+    assert spark.read.parquet(f"{out}/cuarentena").where("id_envio is not null").count() == 0
+    only_bad = _sendings(spark, [(1, 1, 8, "x", 1, "A")])
+    assert merge_deliveries(spark, only_bad, out, ids_per_range=100).count() == 0
+    store, rejected = FactStore(spark, f"{out}/fact"), f"{out}/apartadas"
+    for delivery in (first, without_bad):
+        append_delivery(store, delivery, "lote1", rejected)
+    assert (spark.read.parquet(rejected).count(), store.read().count()) == (0, 2)
+
+
+def test_merging_rewrites_only_the_ranges_of_ids_it_touches(spark):
+    out = tempfile.mkdtemp(prefix="vigia-history-")
+    merge_deliveries(spark, _sendings(spark, [(k, 100 * k, 8, 2024, 1, "A") for k in range(5)]), out, ids_per_range=100)
+    files = lambda: {os.path.join(at, f) for at, _, names in os.walk(f"{out}/casos") for f in names if f.endswith(".parquet")}
+    before = files()
+    merge_deliveries(spark, _sendings(spark, [(9, 200, 15, 2023, 1, "A")]), out, ids_per_range=100)
+    assert {f.split("tramo=")[1][0] for f in before ^ files()} == {"2"}
+
+
+def test_aggregates_follow_corrections(spark, sendings_raw, tables):
+    whole = apply_deliveries(spark, sendings_raw, tempfile.mkdtemp(prefix="vigia-aggregates-"))
+    assert_same_rows(whole, duck(tables), corrections.AGGREGATE_CHANGES_SQL)
+    out = tempfile.mkdtemp(prefix="vigia-aggregates-")
+    early, late = sendings_raw.where("fecha_entrega < '2023-06-01'"), sendings_raw.where("fecha_entrega >= '2023-06-01'")
+    for part in (early, late, early):  # in order, and an earlier delivery again
+        log = apply_deliveries(spark, part, out)
+    assert _rows(log) == _rows(whole)
+    current = deliveries.current_cases(deliveries.usable_sendings(sendings_raw))
+    by_region = current.groupBy("departamento").agg(F.count("*"), F.sum("es_grave"))
+    assert _rows(spark.read.parquet(f"{out}/actual/departamento")) == _rows(by_region)
 
 
 def test_young_weeks_grow_as_older_ones_did(spark):

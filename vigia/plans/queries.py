@@ -26,7 +26,7 @@ from vigia.session import run_dir, shared_dir
 from vigia.sources.notifications import RAW_COLUMNS
 from vigia.sources.sinks import BASE_BATCH, FactStore, is_folder, path_exists, read_fact, write_fact, write_report, write_table
 from vigia.sources.tables import CLIMATE, DELIVERIES, LATE_DELIVERY, NOTIFICATIONS, load_climate, load_fact, load_raw, table_path
-from vigia.streaming import channel_alerts, delivery, history, weekly_counts
+from vigia.streaming import channel_alerts, current_aggregates, delivery, history, weekly_counts
 
 
 # -- loading and cleaning ----------------------------------------------------------------
@@ -579,6 +579,11 @@ def delivery_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.merge_deliveries(spark, _deliveries(spark, tables_dir), run_dir(spark, "delivery_history_merge"))
 
 
+def aggregates_through_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change that a delivery made to one of the seven aggregates, which are stored as they stand."""
+    return current_aggregates.apply_deliveries(spark, _deliveries(spark, tables_dir), run_dir(spark, "aggregates_through_corrections"))
+
+
 def delivery_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows with an unusable year or week, stored by delivery beside the counts of each delivery."""
     return history.set_aside(spark, _deliveries(spark, tables_dir), run_dir(spark, "delivery_quarantine_report"))

@@ -36,14 +36,7 @@ def append_delivery(
     ``delivery_raw`` carries the raw text columns (all of them, so quarantined
     rows keep everything). Returns the delivery's valid fact rows.
     """
-    (
-        quarantine(delivery_raw, rules)
-        .withColumn("lote", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("lote")
-        .parquet(quarantine_path)
-    )
+    quarantine(delivery_raw, rules).write.mode("overwrite").parquet(f"{quarantine_path}/lote={batch}")
     valid = build_fact(delivery_raw.select(*REQUIRED_COLUMNS), rules)
     store.append(valid, batch)
     return valid

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Distinct keys in ascending order, and the number of times each counts.
 Keys = tuple[np.ndarray, np.ndarray]
-ANSWERS = "batch int, shard int, totals binary, marked_keys long, marked_total long"
+ANSWERS = "batch int, shard int, totals binary, wide boolean, marked_keys long, marked_total long"
 
 
 def in_batches(docs: DataFrame, batch_bytes: int, **more: Column) -> tuple[DataFrame, int]:
@@ -59,11 +59,12 @@ def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shard
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(place, counts, len(keys)).astype(np.int64)
         marked = totals[(keys & np.uint64(1)).astype(bool)]
-        parts = np.split(np.minimum(totals, 2**32 - 1).astype(np.uint32)[place], np.cumsum([len(a) for a in asked])[:-1])
+        wide = bool(totals.max(initial=0) >= 2**32)  # half the bytes do for nearly all shards
+        parts = np.split(totals.astype(np.uint64 if wide else np.uint32)[place], np.cumsum([len(a) for a in asked])[:-1])
         rows = table.num_rows
         return pa.table({
             "batch": table["batch"], "shard": table["shard"], "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
-            "marked_keys": np.full(rows, np.count_nonzero(marked)), "marked_total": np.full(rows, marked.sum()),
+            "wide": pa.array([wide] * rows), "marked_keys": np.full(rows, np.count_nonzero(marked)), "marked_total": np.full(rows, marked.sum()),
         })
 
     asked = batches.groupBy("batch").applyInArrow(ask, "shard int, batch int, keys binary, counts binary")
@@ -72,5 +73,6 @@ def corpus_totals(batches: DataFrame, keys_of: Callable[[pa.Table], Keys], shard
 
 def own_totals(answers: pa.Table) -> np.ndarray:
     """The totals of a batch's keys, in the order of the keys."""
-    parts = answers.sort_by("shard")["totals"]
-    return np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in parts)]).astype(np.int64)
+    answers = answers.sort_by("shard")
+    parts = [np.frombuffer(x.as_py(), np.uint64 if w.as_py() else np.uint32) for x, w in zip(answers["totals"], answers["wide"])]
+    return np.concatenate([np.zeros(0, np.int64), *(p.astype(np.int64) for p in parts)])

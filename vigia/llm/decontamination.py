@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigia.llm.columns import row_id, unused
 from vigia.llm.expressions import let, shingle_hashes
 from vigia.llm.words import word_array
 
@@ -87,6 +88,7 @@ def _verify(texts: DataFrame, sketches: DataFrame, candidates: DataFrame, width:
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    leaked = find_items(docs, items, **settings).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+    """The documents that contain no item, with all their columns, whether or not they have a doc_id."""
+    key = unused(docs, "leaked_id")
+    leaked = find_items(docs.select(row_id(docs).alias("doc_id"), "text"), items, **settings).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(leaked, row_id(docs) == leaked[key], "left_anti")

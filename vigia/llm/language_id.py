@@ -147,19 +147,20 @@ def train(documents: DataFrame, settings: TrainingSettings = TrainingSettings())
     """Fit a model on text and lang of ``documents``; None if no row has both.
 
     Document frequencies cover every labelled row. Weights and temperature
-    are fitted on about ``rows_per_language`` rows of each language, chosen by
-    a hash of the text.
+    are fitted on about ``rows_per_language`` different texts of each language,
+    chosen by a hash of the text, or on all if there are fewer. Copies of a
+    text count as one, so none of them can crowd out the others.
     """
     labelled = documents.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    mark = F.xxhash64("text", F.lit(settings.seed))
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(mark, 0.02).alias("texts")).collect()}
     if not counts:
         return None
     idf, languages = inverse_document_frequencies(labelled), sorted(counts)
-    draw = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(1_000_000)) / 1e6
-    rates = F.create_map(*(F.lit(x) for k in languages for x in (k, settings.rows_per_language / counts[k])))
-    sample = labelled.where(draw < rates[F.col("lang")]).orderBy("lang", "text").toPandas()
-    if sample.empty:
-        sample = labelled.limit(settings.rows_per_language).toPandas()
+    # a little room, as the numbers of texts are estimates: a language with few texts keeps them all
+    rates = F.create_map(*(F.lit(x) for k in languages for x in (k, 1.1 * settings.rows_per_language / counts[k])))
+    drawn = labelled.where(F.pmod(mark, F.lit(1_000_000)) / 1e6 < rates[F.col("lang")])
+    sample = drawn.groupBy("lang", mark.alias("mark")).agg(F.min("text").alias("text")).orderBy("lang", "text").toPandas()
     rows, labels = _tf_idf(list(sample["text"]), idf), np.array([languages.index(x) for x in sample["lang"]])
     back = np.random.default_rng(settings.seed).random(len(rows)) < settings.held_back
     weights, bias = fit_weights([r for r, b in zip(rows, back) if not b], labels[~back], len(languages), settings)
@@ -199,19 +200,21 @@ def keep_known(docs: DataFrame, model: LanguageModel | None, least_score: float
     Without a model nothing can be said of the languages, and every document
     with a letter stays. Each row is judged by itself, whatever its doc_id.
     """
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # Arrow functions take no names with dots
+    text = f"c{docs.columns.index('text')}"
     shared = docs.sparkSession.sparkContext.broadcast(model and (model.languages, model.scores, model.bias, model.temperature))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value and LanguageModel(*shared.value)
         for batch in batches:
-            for part in pieces(pa.Table.from_batches([batch]), "text"):
-                texts = [t or "" for t in part["text"].to_pylist()]
+            for part in pieces(pa.Table.from_batches([batch]), text):
+                texts = [t or "" for t in part[text].to_pylist()]
                 stays = np.array([_LETTER.search(t) is not None for t in texts], bool)
                 if own is not None and stays.any():
                     stays[stays] = own.probabilities([t for t, s in zip(texts, stays) if s]).max(axis=1) >= least_score
                 yield from part.filter(pa.array(stays)).to_batches()
 
-    return docs.mapInArrow(run, docs.schema)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

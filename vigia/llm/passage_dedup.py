@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from vigia.llm.columns import own as column
 from vigia.llm.fm_index import FmIndex, in_phases
 from vigia.llm.repeats import Passages, Stretches, covered_units, in_order, passage_places, repeated_passages, words_of
 from vigia.llm.words import join_hashes, run_hashes, text_bytes
@@ -107,7 +108,8 @@ def without_repeats(docs: DataFrame, **settings: int) -> DataFrame:
     Takes the settings of :func:`remove_repeats`. Texts without a repeated
     passage stay exactly as they are, and so do all other columns.
     """
-    own = F.struct(*(docs[c] for c in docs.columns if c != "text"))
+    others = [c for c in docs.columns if c != "text"]
+    own = F.struct(*(column(docs, c).alias(f"c{i}") for i, c in enumerate(others)))
     own_type = docs.select(own.alias("own")).schema["own"].dataType
 
     def replace(table: pa.Table, cut: pa.Table) -> pa.Table:
@@ -118,4 +120,4 @@ def without_repeats(docs: DataFrame, **settings: int) -> DataFrame:
 
     schema = StructType([StructField("text", docs.schema["text"].dataType), StructField("own", own_type)])
     found = _in_cut_batches(docs, replace, schema, **settings, own=own)
-    return found.select(*(F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns))
+    return found.select(*(F.col("text") if c == "text" else F.col(f"own.c{others.index(c)}").alias(c) for c in docs.columns))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.columns import unused
+from vigia.llm.columns import row_id, unused
 from vigia.llm.components import connected_components
 from vigia.llm.storage import stored
 from vigia.llm.words import pieces, text_bytes
@@ -120,13 +120,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4) -
     linked, and a group is everything that links reach; ``component_id`` is
     its smallest doc_id. Null and blank texts have fingerprint 0 and are
     linked like others. Rows repeated in full come back as often as they are
-    given. Equal fingerprints are folded into one before any comparison.
+    given. Rows without a doc_id link no others: they get the group of a row
+    with the same fingerprint, or null. Equal fingerprints are folded into one
+    before any comparison.
     """
     found = stored(fingerprints(docs, width))  # read three times, and dear to compute
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null")
     groups = connected_components(close_links(distinct, most_bits)).withColumnRenamed("node", "linked")
     placed = distinct.join(groups, F.col("node") == F.col("linked"), "left").select(F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id"))
-    return found.join(placed, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
+    return found.join(placed, F.col("fingerprint") == F.col("of"), "left").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
@@ -137,8 +139,7 @@ def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
     repeated in full stay or go together.
     """
     key = unused(docs, "kept_id")
-    hashed = F.xxhash64(*(docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()))  # maps have no hash
-    own = F.coalesce(docs["doc_id"].cast("long"), F.shiftrightunsigned(hashed, 2) + F.lit(1 << 62))
+    own = row_id(docs)
     kept = group_near_duplicates(docs.select(own.alias("doc_id"), "text"), **settings).where("doc_id = component_id")
     kept = kept.select(F.col("doc_id").alias(key)).distinct()
     return docs.join(kept, own == kept[key], "left_semi")

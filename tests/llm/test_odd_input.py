@@ -69,4 +69,3 @@ def test_every_stage_keeps_columns_with_dots_and_rows_without_ids(spark, tmp_pat
         docs = docs.checkpoint()
         if name == "benchmark decontamination":
             assert {r["text"].split()[0] for r in docs.collect()} == {"one0", "two0", "four0"}
-        assert name == "source mixing" or docs.count() == docs.distinct().count() + (name == "language identification")

@@ -120,3 +120,46 @@ class ForecastSettings:
     holdout_seed: int = 42
     projection_horizon: int = 12
     parallel_fits: int = 8
+
+
+@dataclass(frozen=True)
+class RangeSettings:
+    """Simulated paths behind a projection's range, and the first month from which the ranges are tested."""
+
+    first_origin: int = 201812
+    paths: int = 1000
+    run_months: int = 12  # errors are drawn as runs of this many consecutive months
+    quantiles: tuple[float, float, float] = (0.1, 0.5, 0.9)
+
+
+@dataclass(frozen=True)
+class HierarchySettings:
+    """Forecast year of the hierarchy, and the weights of the newest year among which each series chooses."""
+
+    test_year: int = 2024
+    smoothing: tuple[float, ...] = (0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
+
+
+@dataclass(frozen=True)
+class AlarmSettings:
+    """Outbreak alarms: the judged year, the years before it that are fitted, and the share of false alarms."""
+
+    year: int = 2024
+    baseline_years: int = 7
+    waves: int = 2  # yearly and half-yearly
+    false_alarm_rate: float = 0.025
+    outbreak_residual: float = 2.58  # weeks further above the fit count less
+    max_steps: int = 30
+    tolerance: float = 1e-4
+    tasks: int | None = None  # None: four for each core
+
+
+@dataclass(frozen=True)
+class IntervalSettings:
+    """Redrawn folds behind the interval of a difference between two models."""
+
+    redraws: int = 2000
+    block: int = 12
+    min_folds: int = 24
+    level: float = 0.95
+    seed: int = 42

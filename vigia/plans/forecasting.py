@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.config import ClimateSettings, ForecastSettings
-from vigia.operators import arima, evaluation, features, models
+from vigia.config import ClimateSettings, ForecastSettings, HierarchySettings, RangeSettings
+from vigia.operators import arima, evaluation, features, models, reconciliation
 from vigia.operators.aggregates import weekly_series
 from vigia.operators.covariates import climate_weights, national_monthly_climate_join, regional_monthly_climate_join, require_regions
+from vigia.operators.ranges import projection_ranges, range_coverage
 from vigia.operators.series import gap_filled_monthly_national
 from vigia.sources.sinks import write_report, write_table
 
@@ -118,6 +119,40 @@ def weekly_forecast_job(
     ).csv(pred_path)
 
 
+def backtest_specs(settings: ForecastSettings = ForecastSettings()) -> list[models.ModelSpec]:
+    """The forests that are refitted for every month of the walk-forward backtest."""
+    specs = models.monthly_model_specs(settings)
+    return [models.ModelSpec(n, "forest", specs[n].feature_cols, forest=settings.walk_forward_forest) for n in ("rf_base", "rf_clima")]
+
+
+def backtest_forecasts(feats: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """The naive models beside the refitted forests, on every month of the walk-forward backtest."""
+    feats = feats.checkpoint(eager=True)
+    folds = features.walk_forward_folds(feats, settings)
+    naive = [(evaluation.PERSISTENCE, "lag1"), (evaluation.SEASONAL_NAIVE, "lag12")]
+    each = F.inline(F.array(*[F.struct(F.lit(n).alias("modelo"), F.col(c).cast("double").alias("casos_predicho")) for n, c in naive]))
+    rows = feats.join(folds.select("aniomes"), "aniomes", "left_semi").select("aniomes", F.col("casos").alias("casos_real"), each)
+    return models.walk_forward(feats, backtest_specs(settings), settings).unionByName(rows)
+
+
+def ranged_projection(
+    history: DataFrame, out_dir: str, settings: ForecastSettings = ForecastSettings(), ranges: RangeSettings = RangeSettings()
+) -> DataFrame:
+    """Write the projection with its ranges, and the share of past months within theirs; returns the stored ranges."""
+    path = write_table(projection_ranges(history, settings, ranges), f"{out_dir}/proyeccion_rangos")
+    stored = history.sparkSession.read.parquet(path)
+    write_table(range_coverage(stored), f"{out_dir}/aciertos_por_mes", fmt="csv", order_by=["meses_adelante"], single_file=True)
+    return stored
+
+
+def hierarchical_forecast(fact: DataFrame, out_dir: str, settings: HierarchySettings = HierarchySettings()) -> DataFrame:
+    """Write forecasts that add up from district to nation, and their error at each level; returns the stored forecasts."""
+    forecasts = reconciliation.base_forecasts(reconciliation.hierarchy_months(fact).checkpoint(eager=True), settings)
+    stored = fact.sparkSession.read.parquet(write_table(reconciliation.reconciled_forecasts(forecasts), f"{out_dir}/pronostico_conciliado"))
+    write_table(reconciliation.error_by_level(stored), f"{out_dir}/error_por_nivel", fmt="csv", order_by=["nivel"], single_file=True)
+    return stored
+
+
 def compare_models(
     spark: SparkSession,
     feats: DataFrame,
@@ -179,10 +214,6 @@ def monthly_comparison_job(
     regional = features.regional_feature_table(regional_monthly_climate_join(fact, panel, climate), settings).checkpoint(eager=True)
     weights = climate_weights(fact, climate).checkpoint(eager=True)
     specs = models.monthly_model_specs(settings)
-    wf_specs = [
-        models.ModelSpec(n, "forest", specs[n].feature_cols, forest=settings.walk_forward_forest)
-        for n in ("rf_base", "rf_clima")
-    ]
     regional_spec = models.ModelSpec("rf_regional", "forest", settings.regional_features, forest=settings.regional_forest)
     eligibility = features.regional_model_eligibility(regional, weights, settings)
 
@@ -191,7 +222,7 @@ def monthly_comparison_job(
         return models.forecast_by_key(regional, "departamento", keys, regional_spec, settings.test_year)
 
     (forecasts, comparison, fitted), wf, reg = models.run_parallel(
-        [lambda: compare_models(spark, feats, gap_filled_monthly_national(fact), settings), lambda: models.walk_forward(feats, wf_specs, settings),
+        [lambda: compare_models(spark, feats, gap_filled_monthly_national(fact), settings), lambda: models.walk_forward(feats, backtest_specs(settings), settings),
          regional_forests],
         3,
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigia.config import ClimateSettings, ForecastSettings
 from vigia.operators import aggregates as agg
 from vigia.operators import (
-    arima, channel, cleaning, covariates, deliveries, districts, evaluation, features, models, priority, projection, series,
+    alarms, arima, channel, cleaning, covariates, deliveries, differences, districts, evaluation, features, models, priority, projection, series,
 )
 from vigia.operators.deliveries import SENDING_COLUMNS
 from vigia.plans import decision, etl, forecasting, refresh
@@ -452,15 +452,16 @@ def per_region_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    specs = models.monthly_model_specs(SETTINGS)
-    wf = SETTINGS.walk_forward_forest
-    chosen = [
-        models.ModelSpec(n, "forest", specs[n].feature_cols, forest=wf) for n in ("rf_base", "rf_clima")
-    ]
-    forecasts = models.walk_forward(monthly_features(spark, tables_dir), chosen, SETTINGS)
+    forecasts = models.walk_forward(monthly_features(spark, tables_dir), forecasting.backtest_specs(SETTINGS), SETTINGS)
     return evaluation.score(forecasts, ("modelo",))
 
 
+def model_difference_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of monthly models with the difference of their errors and what chance alone may explain."""
+    shared_dir(spark)
+    return differences.difference_intervals(forecasting.backtest_forecasts(monthly_features(spark, tables_dir), SETTINGS))
+
+
 def regional_forests(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats, weights = _regional_inputs(spark, tables_dir)
     eligible = features.regional_model_eligibility(feats, weights)
@@ -497,6 +498,22 @@ def projection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return projection.projection_summary(monthly_projection(spark, tables_dir))
 
 
+def projection_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve months ahead with an 80 % range, from the last month and from every earlier one since December 2018."""
+    history = series.gap_filled_monthly_national(weekly_cube(spark, tables_dir))
+    return forecasting.ranged_projection(history, run_dir(spark, "projection_ranges"), SETTINGS)
+
+
+def reconciled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of 2024 for nation, regions, provinces and districts that add up."""
+    return forecasting.hierarchical_forecast(load_fact(spark, tables_dir), run_dir(spark, "reconciled_forecasts"))
+
+
+def outbreak_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks of 2024 with more cases than trend, season and ordinary variation explain, by region and district."""
+    return alarms.outbreak_alarms(alarms.series_weeks(load_fact(spark, tables_dir)))
+
+
 # -- stored tables, deliveries and streams ---------------------------------------------------
 # These queries keep state (tables, checkpoints); each run works in a fresh
 # folder below the session's shared folder and returns what it stored.

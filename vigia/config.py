@@ -56,11 +56,15 @@ class PrioritySettings:
 
 @dataclass(frozen=True)
 class ClimateSettings:
-    """Which regions carry the national climate: those named, or else the ``n_regions`` with most cases."""
+    """Which regions carry the national climate: those named, or else the ``n_regions`` with most cases.
+
+    With ``fill_gaps``, missing climate values are estimated first.
+    """
 
     n_regions: int = 5
     cutoff_year: int | None = None
     regions: tuple[str, ...] = ()
+    fill_gaps: bool = False
 
 
 @dataclass(frozen=True)

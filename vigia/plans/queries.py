@@ -313,6 +313,24 @@ def district_endemic_channels(spark: SparkSession, tables_dir: str) -> DataFrame
     return channel.keyed_channel_zones(load_fact(spark, tables_dir), "ubigeo")
 
 
+def district_outbreak_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end, peak and size of every district's outbreaks since the first year."""
+    shared_dir(spark)
+    weekly = load_fact(spark, tables_dir).groupBy("ubigeo", "ano", "semana").agg(F.sum("casos").cast("bigint").alias("casos"))
+    return channel.outbreak_history(weekly.checkpoint(eager=True), "ubigeo")
+
+
+def complete_climate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region's monthly climate without gaps; estimates are marked."""
+    return covariates.complete_climate(load_climate(spark, tables_dir))
+
+
+def climate_lead_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many months ahead unusual heat, humidity or rain announces unusual case numbers, by region."""
+    cases = series.gap_filled_monthly_by_region(weekly_cube(spark, tables_dir))
+    return covariates.climate_lead_correlation(cases, covariates.climate_region_month(load_climate(spark, tables_dir)))
+
+
 def region_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return priority.region_indicators(load_fact(spark, tables_dir))
 

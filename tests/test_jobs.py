@@ -60,6 +60,10 @@ def test_forecast_jobs_write_predictions_and_reports(spark, tables):
     assert [r["modelo"] for r in comparison.collect()] == list(COMPARED_MODELS)
     monthly = _json(os.path.join(out, "mensual", "ml2_metricas"))
     assert {"comparacion", "walk_forward", "regiones", "importancias_clima"} <= set(monthly)
+    assert set(monthly["modelos"]) == {"rf_base", "rf_clima", "gbt_base", "gbt_clima"}
+    assert monthly["modelos"]["gbt_clima"]["rondas"] == LIGHT.monthly_boosting.rounds
+    assert monthly["modelos_walk_forward"]["rf_base"]["arboles"] == LIGHT.walk_forward_forest.trees
+    assert monthly["division"]["n_train"] > 0 and monthly["division"]["n_test"] == monthly["comparacion"]["rf_base"]["n"]
 
 
 def test_decision_layer_job_bundles_the_report(spark, tables):

@@ -37,6 +37,18 @@ def test_csv_read_keeps_text_untouched(spark):
     assert rows[1]["edad"] is None
 
 
+def test_one_large_csv_file_is_split_over_tasks_if_rows_are_lines(spark):
+    path = _csv("\n".join([HEADER, *ROWS * 2000]) + "\n", "utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (read_cases(spark, path, fmt="csv", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0 and split.count() == 2000 * len(ROWS)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_latin1_export_reads_with_its_encoding(spark):
     path = _csv("\n".join([HEADER, *ROWS]) + "\n", "latin-1")
     wrong = read_cases(spark, path, fmt="csv", encoding="UTF-8").collect()

@@ -52,12 +52,12 @@ def _literal_map(pairs: Sequence[tuple[str, float]]) -> Column:
 def _settings_struct(spec: models.ModelSpec) -> Column:
     if spec.kind == "forest":
         s = spec.forest
-        params = [F.lit("RandomForestRegressor").alias("tipo"), F.lit(s.trees).alias("arboles"),
+        params = [F.lit("bosque aleatorio").alias("tipo"), F.lit(s.trees).alias("arboles"),
                   F.lit(s.depth).alias("profundidad"), F.lit(s.subset_strategy).alias("variables_por_division")]
         seed = s.seed
     else:
         s = spec.boosting
-        params = [F.lit("GBTRegressor").alias("tipo"), F.lit(s.rounds).alias("rondas"),
+        params = [F.lit("árboles potenciados").alias("tipo"), F.lit(s.rounds).alias("rondas"),
                   F.lit(s.depth).alias("profundidad"), F.lit(s.learning_rate).alias("tasa_aprendizaje")]
         seed = s.seed
     return F.struct(
@@ -240,6 +240,10 @@ def monthly_comparison_job(
                                  fitted["rf_clima"].model.featureImportances.toArray().tolist()))
     report = one_row(
         spark,
+        modelos=F.struct(*[_settings_struct(spec).alias(name) for name, spec in specs.items()]),
+        modelos_walk_forward=F.struct(*[_settings_struct(spec).alias(spec.name) for spec in backtest_specs(settings)]),
+        modelo_regional=_settings_struct(regional_spec),
+        division=features.split_counts(feats, "mensual", settings.test_year).select(F.struct("n_train", "n_test")).scalar(),
         comparacion=keyed_map(stored, "modelo", F.struct(
             F.col("r2").alias("R2"), F.col("rmse").alias("RMSE"), F.col("mae").alias("MAE"), "n", "error")),
         walk_forward=keyed_map(wf_scores, "modelo", metrics_struct(wf_scores)),

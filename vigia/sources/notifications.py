@@ -49,13 +49,13 @@ def require_columns(df: DataFrame, required: Sequence[str], source: str) -> None
         raise MissingColumnsError(source, missing)
 
 
-def _open(spark: SparkSession, path: str, fmt: str, sep: str, encoding: str) -> DataFrame:
+def _open(spark: SparkSession, path: str, fmt: str, sep: str, encoding: str, line_breaks: bool = True) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
         return (
             spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-            .option("inferSchema", False).option("multiLine", True).option("escape", '"').csv(path)
+            .option("inferSchema", False).option("multiLine", line_breaks).option("escape", '"').csv(path)
         )
     raise ValueError(f"unsupported format {fmt!r}")
 
@@ -68,16 +68,18 @@ def read_cases(
     encoding: str = "UTF-8",
     columns: Sequence[str] = REQUIRED_COLUMNS,
     optional: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Raw notifications as text, one row per input row, values untouched.
 
     ``columns`` must all be present; ``optional`` ones are kept when the
     export has them. With optional columns the export's column order is
     kept. Columns not asked for are never read from a columnar file. Quoted
-    CSV values may hold line breaks, so one task reads a whole CSV file:
-    deliver a large export as many files.
+    CSV values may hold line breaks, so one task reads a whole CSV file. With
+    ``line_breaks`` false every line is a row, and large files are split over
+    many tasks.
     """
-    raw = _open(spark, path, fmt, sep, encoding)
+    raw = _open(spark, path, fmt, sep, encoding, line_breaks)
     require_columns(raw, columns, path)
     if optional:
         wanted = set(columns) | {c for c in optional if c in set(raw.columns)}

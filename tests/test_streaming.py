@@ -66,6 +66,23 @@ def test_channel_alert_stream_equals_batch_zones(spark, tables):
     assert {r["semana"] for r in alerts.collect()} == epidemic_now
 
 
+def test_alert_log_is_the_same_for_files_taken_together(spark, tables):
+    work = tempfile.mkdtemp(prefix="vigia-lots-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i, staged in enumerate(_landing_files(table_path(tables, "notificaciones"), 4)):
+        path = shutil.copy(staged, os.path.join(landing, f"part-{3 - i}.parquet"))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # arrival order differs from the order of names
+    sources = [(landing, "*.parquet"), (tables, f"{LATE_DELIVERY}.parquet")]
+    logs = []
+    for files in (1, 2, None):
+        paths = [os.path.join(work, str(files), p) for p in ("weekly", "zones", "alerts", "checkpoint")]
+        channel_alerts.run_channel_alerts(spark, sources, *paths, max_files_per_trigger=files)
+        logs.append(_multiset(spark.read.parquet(paths[2]), ["lote", "semana", "casos_2024", "p75_umbral"]))
+    assert logs[0] == logs[1] == logs[2]
+    assert len({lot for lot, *_ in logs[0]}) > 1
+
+
 def test_fact_store_round_trip_keeps_text_and_zeros(spark, tables):
     path = os.path.join(tempfile.mkdtemp(prefix="vigia-fact-"), "fact")
     fact = load_fact(spark, tables)

@@ -252,3 +252,13 @@ def test_districts_are_projected_by_one_pooled_forest(spark, tmp_path):
     assert len(found) == 36 and all(m == list(range(202501, 202513)) for m in months.values())
     total = lambda code: sum(r["casos_proyectados"] for r in found if r["ubigeo"] == code)
     assert total("C3") < total("A1") < total("B2") and all(0 <= r["casos_proyectados"] <= 160 for r in found)
+
+
+def test_shared_forest_splits_between_any_two_values(spark):
+    # made up: 300 values, of which only the last differs in its cases
+    rows = spark.range(300).select(F.col("id").cast("double").alias("lag1"), F.when(F.col("id") == 299, 50).otherwise(3).alias("casos"))
+    settings = ForestSettings(trees=25, depth=3, subset_strategy="all")
+    model, again = (models.fit_shared_forest(rows.repartition(n), ("lag1",), settings) for n in (1, 5))
+    assert len(model.model.grown) == 25 and model.model.grown == again.model.grown
+    found = {r["casos_real"]: r["casos_predicho"] for r in model.predict(rows.withColumn("aniomes", F.lit(1)).where("lag1 in (298, 299)"), "rf").collect()}
+    assert found[3] == pytest.approx(3, abs=1) and found[50] > 8

@@ -254,6 +254,13 @@ def test_districts_are_projected_by_one_pooled_forest(spark, tmp_path):
     assert total("C3") < total("A1") < total("B2") and all(0 <= r["casos_proyectados"] <= 160 for r in found)
 
 
+def test_pooled_forest_learns_on_every_core(spark, planted, monkeypatch):
+    parts, fit = [], models.RandomForestRegressor.fit
+    monkeypatch.setattr(models.RandomForestRegressor, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()) or fit(self, data))
+    models.fit_pooled_forest(planted.coalesce(1), SMALL.base_features, ForestSettings(trees=2, depth=2, subset_strategy="all"))
+    assert parts == [max(spark.sparkContext.defaultParallelism, 2)]
+
+
 def test_shared_forest_splits_between_any_two_values(spark):
     # made up: 300 values, of which only the last differs in its cases
     rows = spark.range(300).select(F.col("id").cast("double").alias("lag1"), F.when(F.col("id") == 299, 50).otherwise(3).alias("casos"))

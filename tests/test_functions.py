@@ -37,6 +37,7 @@ def test_normalize_text_trims_spaces_not_tabs(spark):
 @pytest.mark.parametrize(
     "text,value",
     [(" 12 ", 12), ("12.7", 12), ("12.", 12), ("-3", -3), ("01", 1), ("2023.0", 2023), ("+5", 5),
+     ("-0", 0), (".5", None), ("-2147483648", -2147483648), ("2147483648", None),
      ("x", None), ("", None), ("1e2", None), ("99999999999", None), ("20O4", None), ("N/A", None),
      (None, None), ("\t7", None)],
 )

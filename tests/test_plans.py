@@ -33,6 +33,11 @@ def test_scan_reads_only_needed_columns(spark, tables):
     assert "ReadSchema: struct<enfermedad:string,ano:string,semana:string>" in plan
 
 
+def test_unusable_periods_are_filtered_with_one_parse_of_year_and_week(spark, tables):
+    (condition,) = [line for line in _plan(q.case_fact(spark, tables)).splitlines() if "Filter " in line]
+    assert condition.count("regexp_extract") == 2
+
+
 def test_aggregates_combine_map_side(spark, tables):
     plan = _plan(q.cases_by_region(spark, tables))
     assert "partial_sum" in plan and plan.count("HashAggregate") >= 2

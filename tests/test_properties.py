@@ -124,3 +124,15 @@ def test_shared_aggregates_equal_separate_ones(spark, data_root):
     for name, (separate, severe) in pairs.items():
         one_pass = agg.shared_aggregate(shared, name, severe)
         assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, separate.select(*one_pass.columns).collect()))
+
+
+def test_published_cells_do_not_grow_with_combinations_of_place_and_label(spark):
+    # Made-up notifications: every district, week, severity and sex together.
+    rows = [("LIMA", "LIMA", f"D{d}", f"15010{d}", "LIMA", "2024", str(w), label, "A97.0", "30", "A", sex)
+            for d in range(8) for w in range(1, 9) for label in ("SIN SIGNOS", "GRAVE") for sex in "MF"]
+    fact = build_fact(_raw(spark, rows))
+    cells = agg.published_cells(fact).persist()
+    assert cells.count() == 8 + 8 + 4
+    weeks = agg.cells_by(cells, "departamento", "ano", "semana", "grupo_edad")
+    assert agg.kpi_record(weeks).collect() == agg.kpi_record(fact).collect()
+    assert Counter(agg.weekly_cube(weeks).collect()) == Counter(agg.weekly_cube(fact).collect())
